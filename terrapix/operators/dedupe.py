@@ -44,14 +44,15 @@ def _order_value(c: Column, data_type: str) -> Column:
 
 
 def latest_per_key(
-    df: DataFrame, key: Sequence[str], time_col: str
+    df: DataFrame, key: Sequence[str], time_col: str, on_tie: str = "conflict"
 ) -> tuple[DataFrame, DataFrame]:
     """Keep the row with the latest ``time_col`` per key, after counting exact repeats once.
 
     Returns ``(latest, conflicts)``. ``latest`` has the input columns plus
     ``attempts``, the number of distinct rows of the key. Keys where two
     differing rows share the latest time go to ``conflicts`` (key columns, the
-    time and ``attempts``) instead. Two aggregations with partial aggregation:
+    time and ``attempts``) instead; with ``on_tie="greatest"`` the greatest of
+    them is kept and ``conflicts`` is empty. Two aggregations with partial aggregation:
     exact repeats, then per key the greatest ``(time, row)`` and the least
     ``(-time, row)``, which agree exactly when the latest row is unique.
     """
@@ -68,6 +69,8 @@ def latest_per_key(
         F.count(F.lit(1)).cast("int").alias("attempts"),
     )
     same = F.col("_hi.r").eqNullSafe(F.col("_lo.r"))
+    if on_tie == "greatest":
+        same = F.lit(True)
     cols = []
     for c in df.columns:
         if c in key:

@@ -60,3 +60,29 @@ def work_dir(spark: SparkSession, name: str) -> str:
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    When the package is not installed on the executors, a zip of it is built
+    on the driver and added with ``addPyFile``, once per application; Spark
+    then copies it to every executor.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    flag = "spark.terrapix.shipped"
+    if sc.getLocalProperty(flag) == sc.applicationId or getattr(sc, "_terrapix_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="terrapix-pkg-"), "terrapix.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("terrapix", os.path.relpath(full, package_dir)))
+    sc.addPyFile(target)
+    sc._terrapix_shipped = True
