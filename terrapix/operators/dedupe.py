@@ -13,6 +13,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def flag_repeats(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key with the input columns, ``conflict`` and ``n_rows``, in one aggregation.
+
+    ``conflict`` is true when the key's rows differ; the other columns then
+    hold its least row. Jobs that need both the clean rows and the conflicts
+    write this once and split it, instead of aggregating twice.
+    """
+    key = list(key)
+    others = [c for c in df.columns if c not in key]
+    row = F.struct(*[F.col(c) for c in others])
+    agg = df.groupBy(*key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"), F.count(F.lit(1)).alias("n_rows"))
+    return agg.select(
+        *key, *[F.col("_lo")[c].alias(c) for c in others], (~F.col("_lo").eqNullSafe(F.col("_hi"))).alias("conflict"), "n_rows"
+    )
+
+
 def resolve_repeats(df: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Count exact repeated rows once and set aside keys whose rows still differ.
 

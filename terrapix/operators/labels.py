@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from terrapix.functions.ids import country_of, year_of
 from terrapix.functions.numeric import count_edges_below, is_missing, nan_to_null, threshold_class
-from terrapix.operators.dedupe import resolve_repeats
+from terrapix.operators.dedupe import flag_repeats, resolve_repeats
 from terrapix.operators.quantiles import quantile_edges
 
 # Fixed class edges of the notebook labelling; an edge belongs to the lower class.
@@ -55,6 +55,16 @@ def keep_top_year(df: DataFrame, id_col: str = "dhsid") -> DataFrame:
     return df.join(F.broadcast(chosen), ["country", "year"], "left_semi")
 
 
+def flagged_outcomes(survey: DataFrame, outcome: str) -> DataFrame:
+    """Survey ids with a present outcome, flagged as conflicting or not (see ``flag_repeats``).
+
+    Returns ``(dhsid, country, year, <outcome>, conflict, n_rows)``.
+    """
+    present = survey.filter(~is_missing(F.col(outcome)))
+    flagged = with_country_year(flag_repeats(present, ["dhsid"]))
+    return flagged.select("dhsid", "country", "year", outcome, "conflict", "n_rows")
+
+
 def curated_rows(survey: DataFrame, outcome: str) -> tuple[DataFrame, DataFrame]:
     """Rows that quantile labelling classes, and the conflicting ids.
 

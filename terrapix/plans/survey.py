@@ -17,7 +17,8 @@ from terrapix.functions.numeric import clip_upper, is_missing, nan_to_null, roun
 from terrapix.operators.dedupe import resolve_repeats
 from terrapix.operators.labels import (
     add_quantile_class,
-    curated_rows,
+    flagged_outcomes,
+    keep_top_year,
     threshold_labels,
     top_years,
     with_country_year,
@@ -49,8 +50,12 @@ def read_survey_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 def _quintile_labels(
     spark: SparkSession, data_dir: str, outcome: str, value_col: str, class_col: str, out: str, exact: bool = True
 ) -> DataFrame:
-    kept, conflicts = curated_rows(_survey(spark, data_dir), outcome)
-    conflicts.write.mode("overwrite").parquet(f"{out}/conflicts")
+    # One aggregation resolves repeats; its result is written once and both
+    # the conflicts and the clean rows are read from it.
+    flagged = write_parquet(flagged_outcomes(_survey(spark, data_dir), outcome), f"{out}/resolved")
+    flagged.filter("conflict").select("dhsid", "n_rows").write.mode("overwrite").parquet(f"{out}/conflicts")
+    unique = flagged.filter(~F.col("conflict"))
+    kept = keep_top_year(unique)
     rows = kept.select(
         F.col("dhsid").alias("cluster_id"), "country", "year", nan_to_null(F.col(outcome)).alias(value_col)
     )
