@@ -13,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from terrapix.session import work_dir
+from terrapix.sources.io import write_parquet
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -33,6 +36,10 @@ def global_rank(
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [*group_cols, *order_cols]
+    # Range bounds come from a sample whose outcome depends on the order rows
+    # arrive in, so the numbered rows are written once to the shared work
+    # folder: the counts and the rows below then read the same numbering,
+    # also after a lost executor.
     tagged = (
         df.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
@@ -40,6 +47,7 @@ def global_rank(
         .withColumn("_pid", F.shiftright(F.col("_mid"), _LOCAL_BITS))
         .withColumn("_local", F.col("_mid") - F.shiftleft(F.col("_pid"), _LOCAL_BITS))
     )
+    tagged = write_parquet(tagged, work_dir(spark, "global_rank"))
     counts = tagged.groupBy("_pid", *group_cols).agg(
         F.min("_local").alias("_first"), F.count(F.lit(1)).alias("_cnt")
     )

@@ -65,9 +65,10 @@ def table_path(data_dir: str, name: str) -> str:
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the session's Python workers.
 
-    When the package is not installed on the executors, a zip of it is built
-    on the driver and added with ``addPyFile``, once per application; Spark
-    then copies it to every executor.
+    On a cluster the package must be installed on the executors or passed
+    with ``--py-files``. In local mode, where the driver machine runs the
+    workers, a zip of the package is added with ``addPyFile`` once per
+    application.
     """
     import os
     import zipfile
@@ -76,6 +77,8 @@ def ship_package(spark: SparkSession) -> None:
     flag = "spark.terrapix.shipped"
     if sc.getLocalProperty(flag) == sc.applicationId or getattr(sc, "_terrapix_shipped", False):
         return
+    if not sc.master.startswith("local"):
+        return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     target = os.path.join(tempfile.mkdtemp(prefix="terrapix-pkg-"), "terrapix.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
