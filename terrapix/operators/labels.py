@@ -17,7 +17,7 @@ from terrapix.functions.numeric import count_edges_below, is_missing, nan_to_nul
 from terrapix.operators.dedupe import flag_repeats, resolve_repeats
 from terrapix.operators.quantiles import quantile_edges
 
-# Fixed class edges of the notebook labelling; an edge belongs to the lower class.
+# Fixed class edges of the three-class labellings (BMI, mortality); an edge belongs to the lower class.
 BMI_THRESHOLDS = (19.9, 24.9)
 MORTALITY_THRESHOLDS = (16.6, 33.2)
 
