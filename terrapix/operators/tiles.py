@@ -70,18 +70,21 @@ def decoded_records(tiles: DataFrame, side: int, extra: tuple[str, ...] = ()) ->
     )
 
 
-def current_records(records: DataFrame) -> DataFrame:
+def current_records(records: DataFrame, extra_key: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``(path, record_no)``: exact repeats once, the latest ``ingested_at`` wins.
 
     ``records`` carry the fingerprint ``_fp`` of the raw record, so one
     aggregation with partial aggregation does both: equal records have equal
     ``(ingested_at, _fp)`` and collapse; records tied at the latest time keep
     the greatest fingerprint, so the choice is the same on every run.
+    ``extra_key`` adds columns that the path determines (such as ``file_id``),
+    so that an input already partitioned by them is not shuffled again.
     """
-    others = [c for c in records.columns if c not in (*KEY, "ingested_at", "_fp")]
+    key = [*extra_key, *KEY]
+    others = [c for c in records.columns if c not in (*key, "ingested_at", "_fp")]
     best = F.max(F.struct("ingested_at", "_fp", *others)).alias("_best")
-    agg = records.groupBy(*KEY).agg(best)
-    return agg.select(*KEY, *[F.col("_best")[c].alias(c) for c in records.columns if c not in KEY])
+    agg = records.groupBy(*key).agg(best)
+    return agg.select(*key, *[F.col("_best")[c].alias(c) for c in records.columns if c not in key])
 
 
 def reject_reason(side: int) -> Column:

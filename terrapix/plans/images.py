@@ -91,9 +91,12 @@ def build_image_dataset(spark: SparkSession, data_dir: str, side: int = SIDE, ou
     """
     out = out_dir or work_dir(spark, "build_image_dataset")
     labels = curate_quintile_labels(spark, data_dir, f"{out}/labels")
-    tiles = _tiles(spark, data_dir).withColumn("_file_id", id_from_tile_name("path"))
-    taken = tiles.join(labels.select(F.col("cluster_id").alias("_file_id")), "_file_id", "left_semi").drop("_file_id")
-    current = _images(taken, side)
+    decoded = TL.decoded_records(_tiles(spark, data_dir), side, extra=("red", "green", "blue"))
+    # Bands become bytes inside the scan's task; byte images are then
+    # partitioned once by file id, which both the de-duplication and the
+    # label join reuse, so neither shuffles them again.
+    composed = I.compose_images(decoded, side).repartition("file_id")
+    current = TL.current_records(composed, extra_key=("file_id",))
     current = current.join(
         labels.select(F.col("cluster_id").alias("file_id"), "bmi_class", "country", "year"), "file_id"
     )
@@ -154,8 +157,9 @@ def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None =
     out = out_dir or work_dir(spark, "attention_overlay")
     masks = attention_rollout(spark, data_dir, f"{out}/rollout")
     images = _image_table(spark, data_dir, SIDE).filter(F.col("record_no") == 0).withColumn("file_id", id_from_tile_name("path"))
-    per_id = Window.partitionBy("file_id")
-    images = images.withColumn("_n", F.count(F.lit(1)).over(per_id))
+    # Ids are counted on a projection without pixels; only the count table is joined back.
+    counts = images.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
+    images = images.join(counts, "file_id")
     images.filter("_n > 1").select("path", "record_no", "file_id").write.mode("overwrite").parquet(f"{out}/rejects")
     single = images.filter("_n = 1").select("file_id", "height", "width", "pixels")
     joined = masks.withColumn("file_id", file_stem("image_name")).join(single, "file_id")
