@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
-from pyspark.sql import functions as F
 
 from terrapix.functions import (
     country_code, country_of, id_from_tile_name, predict_class, round_even, survey_folder, threshold_class, year_of,
