@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +11,7 @@ from pyspark.sql import types as T
 from terrapix.functions.ids import file_stem
 from terrapix.operators import image_kernels as K
 from terrapix.operators.arrow import map_in_arrow
+from terrapix.sources.filesystem import open_filesystem
 
 WRITTEN = T.StructType([T.StructField("file", T.StringType()), T.StructField("bytes", T.LongType())])
 READ = T.StructType(
@@ -26,12 +26,6 @@ READ = T.StructType(
 )
 
 
-def _filesystem(uri: str):
-    if "://" not in uri:
-        uri = "file://" + uri
-    return pafs.FileSystem.from_uri(uri)
-
-
 def write_npy(images: DataFrame, root: str, folder_cols=("country", "year"), name_col: str = "cluster_id") -> DataFrame:
     """Write one ``<name>.npy`` per image under ``root/<col>=<value>/...`` from the executors.
 
@@ -44,7 +38,7 @@ def write_npy(images: DataFrame, root: str, folder_cols=("country", "year"), nam
     cols = [*folder_cols, name_col, "height", "width", "channels", "pixels"]
 
     def run(batches):
-        fs, base = _filesystem(root)
+        fs, base = open_filesystem(root)
         for b in batches:
             rows = b.select(cols).to_pylist()
             files, sizes = [], []
