@@ -5,22 +5,25 @@ whole corpus:
 
 1. Each task turns its documents into chunks: the distinct pre-tokens of a
    chunk, and every document as a sequence of positions in that list.
-2. The words of all chunks are shuffled by word; each distinct one is encoded.
-3. The ids are joined back to the chunks' words and each document is
-   reassembled from its positions.
+2. The words of all chunks are shuffled by word and each distinct one is encoded.
+3. The ids go back to the chunks and each document is reassembled from its
+   positions.
 
-A word that stands in every document takes one row per chunk, not one per
-occurrence. A chunk has a bounded number of characters (or is one document).
+A word takes part once per chunk however often it occurs, so frequent words are
+no hot keys, and words travel in packs, one per chunk and part of the
+vocabulary. A chunk has a bounded number of characters (or is one document).
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +32,11 @@ from pyspark.sql import types as T
 from terrapix.llm.pretokens import SPLIT_PATTERN, PretokenChunk
 from terrapix.llm.ragged import Ragged
 from terrapix.operators.arrow import map_in_arrow
-from terrapix.session import table_path, work_dir
-from terrapix.sources.io import write_parquet
+from terrapix.session import table_path
 
-CHUNK_CHARS = 16_000_000
-WORDS_PER_ROW = 50_000
+CHUNK_CHARS = 32_000_000
+TEXTS_PER_PACK = 2_000
+KNOWN_WORDS = 1_000_000  # that a task remembers before it starts afresh
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -42,72 +45,93 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of two kinds: a document with its word positions, or a slice of a chunk's distinct words."""
-    number = TaskContext.get().partitionId() << 32
-    chunk, keys = PretokenChunk(), []
-
-    def flush() -> Iterator[pa.RecordBatch]:
-        words, texts = chunk.split()
-        for at in range(0, len(texts), 2_000):
-            part = texts[at : at + 2_000]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "chunk": pa.array([number] * len(part), pa.int64()),
-                    "key": pa.array(keys[at : at + 2_000], pa.int64()),
-                    "positions": pa.array([t.tobytes() for t in part], pa.binary()),
-                    "first": pa.nulls(len(part), pa.int32()),
-                    "words": pa.nulls(len(part), pa.list_(pa.string())),
-                }
-            )
-        for at in range(0, len(words), WORDS_PER_ROW):
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "chunk": pa.array([number], pa.int64()),
-                    "key": pa.nulls(1, pa.int64()),
-                    "positions": pa.nulls(1, pa.binary()),
-                    "first": pa.array([at], pa.int32()),
-                    "words": pa.array([words[at : at + WORDS_PER_ROW]], pa.list_(pa.string())),
-                }
-            )
-
+def _chunks(batches: Iterator[pa.RecordBatch], rows) -> Iterator[pa.RecordBatch]:
+    """``rows(number, keys, chunk)`` of each chunk of a task's documents."""
+    number, chunk, keys = TaskContext.get().partitionId() << 32, PretokenChunk(), []
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             keys.append(key)
             chunk.add(text.as_py())
             if chunk.n_chars >= CHUNK_CHARS:
-                yield from flush()
+                yield from rows(number, keys, chunk)
                 number, chunk, keys = number + 1, PretokenChunk(), []
     if keys:
-        yield from flush()
+        yield from rows(number, keys, chunk)
+
+
+def _word_packs(n_parts: int):
+    def rows(number: int, keys: list, chunk: PretokenChunk) -> Iterator[pa.RecordBatch]:
+        words, _ = chunk.split()
+        part = np.fromiter((zlib.crc32(w.encode()) % n_parts for w in words), np.int32, len(words))
+        order = np.argsort(part, kind="stable")
+        used, starts = np.unique(part[order], return_index=True)
+        packs = np.split(order.astype(np.uint32), starts[1:])
+        texts = pa.array(words, pa.string()).take(pa.array(order))
+        ends = np.append(starts, len(words)).astype(np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(used), pa.array([number] * len(used), pa.int64()), pa.array([p.tobytes() for p in packs[: len(used)]], pa.binary()), pa.ListArray.from_arrays(pa.array(ends), texts)],
+            ["part", "chunk", "places", "words"],
+        )
+
+    return lambda batches: _chunks(batches, rows)
 
 
-def _encode_words(ranks):
+def _text_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def rows(number: int, keys: list, chunk: PretokenChunk) -> Iterator[pa.RecordBatch]:
+        words, texts = chunk.split()
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for at in range(0, len(texts), TEXTS_PER_PACK):
+            some = texts[at : at + TEXTS_PER_PACK]
+            lengths = np.array([len(t) for t in some], np.int64)
+            columns = ([number], [len(words)], [keys[at : at + TEXTS_PER_PACK]], [lengths.tobytes()], [pack(np.concatenate(some).astype(np.uint32).tobytes())])
+            types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chunk", "n_words", "keys", "lengths", "positions"])
+
+    yield from _chunks(batches, rows)
+
+
+def _encode_packs(ranks):
+    """Encode each distinct word of a task's part of the vocabulary once."""
+
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import tiktoken
 
         bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
+        known: dict[str, bytes] = {}
         for batch in batches:
-            words = batch.column(0)
-            ids = [np.array(bpe.encode_ordinary(w), np.uint32).tobytes() for w in words.to_pylist()]
-            yield pa.RecordBatch.from_arrays([words, pa.array(ids, pa.binary())], ["word", "ids"])
+            ids, lengths = [], []
+            for words in batch.column(2).to_pylist():
+                if len(known) > KNOWN_WORDS:
+                    known.clear()
+                for word in words:
+                    if word not in known:
+                        known[word] = np.array(bpe.encode_ordinary(word), np.int32).tobytes()
+                found = [known[word] for word in words]
+                ids.append(b"".join(found))
+                lengths.append((np.fromiter(map(len, found), np.int32, len(found)) // 4).tobytes())
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(ids, pa.binary()), pa.array(lengths, pa.binary())], ["chunk", "places", "ids", "lengths"]
+            )
 
     return encode
 
 
 def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
     """All documents of one chunk, from its encoded words."""
-    if not texts.num_rows:
-        return pa.table({"key": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
-    encoded: list[bytes] = [b""] * words.num_rows
-    for position, ids in zip(words.column("position").to_pylist(), words.column("ids").to_pylist()):
-        encoded[position] = ids
-    by_word = Ragged(encoded, np.int32)
-    positions = [np.frombuffer(p, np.uint32) for p in texts.column("positions").to_pylist()]
-    ids, ends = by_word.take(np.concatenate(positions))
-    text_ends = ends[np.cumsum([0, *map(len, positions)])]
-    lists = pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), pa.array(ids))
-    return pa.table({"key": texts.column("key"), "ids": lists})
+    joined = {c: np.frombuffer(b"".join(words.column(c).to_pylist()), np.uint32) for c in ("places", "ids", "lengths")}
+    encoded = Ragged(joined["ids"].view(np.int32), joined["lengths"].astype(np.int64))
+    pack = np.empty(len(joined["places"]), np.int64)
+    pack[joined["places"]] = np.arange(len(pack))
+    keys, lists = [], []
+    for row in texts.to_pylist():
+        if row["n_words"] != len(pack):
+            raise RuntimeError("the documents changed while they were encoded; write them to a table first")
+        positions = np.frombuffer(zstandard.decompress(row["positions"]), np.uint32)
+        ids, ends = encoded.take(pack[positions])
+        text_ends = ends[np.cumsum(np.append(0, np.frombuffer(row["lengths"], np.int64)))]
+        keys.append(pa.array(row["keys"], pa.int64()))
+        lists.append(pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), pa.array(ids)))
+    return pa.table({"key": pa.chunked_array(keys, pa.int64()), "ids": pa.chunked_array(lists, pa.list_(pa.int32()))})
 
 
 def encode_texts(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -117,19 +141,19 @@ def encode_texts(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str
     in ``rank_path``; strings that look like special tokens are ordinary text.
     Null and empty texts have no ids; null keys and repeated rows stay as they
     are, and other columns are ignored.
+
+    ``docs`` is read twice and must give the same rows in the same order both
+    times, as a stored table does.
     """
     spark = docs.sparkSession
     ranks = spark.sparkContext.broadcast(read_ranks(rank_path))  # as large as the vocabulary
-    chunk_type = "chunk long, key long, positions binary, first int, words array<string>"
-    # Written once: the words and the documents' positions must come from the same pass.
-    chunks = write_parquet(
-        map_in_arrow(docs.select(F.col(key).cast("long"), F.col(text)), _chunks, chunk_type), work_dir(spark, "pretokens")
-    )
-    words = chunks.where("words IS NOT NULL").select("chunk", "first", F.posexplode("words").alias("place", "word"))
-    distinct = map_in_arrow(words.select("word").distinct(), _encode_words(ranks), "word string, ids binary")
-    encoded = words.join(distinct, "word").select("chunk", (F.col("first") + F.col("place")).alias("position"), "ids")
-    texts = chunks.where("positions IS NOT NULL").select(F.col("chunk").alias("part"), "key", "positions")
-    ids = encoded.groupBy("chunk").cogroup(texts.groupBy("part")).applyInArrow(_reassemble, "key long, ids array<int>")
+    rows = docs.select(F.col(key).cast("long"), F.col(text))
+    parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    words = map_in_arrow(rows, _word_packs(parts), "part int, chunk long, places binary, words array<string>")
+    shuffled = words.repartition("part").select("chunk", "places", "words")
+    encoded = map_in_arrow(shuffled, _encode_packs(ranks), "chunk long, places binary, ids binary, lengths binary")
+    texts = map_in_arrow(rows, _text_packs, "chunk long, n_words long, keys array<long>, lengths binary, positions binary")
+    ids = encoded.groupBy("chunk").cogroup(texts.groupBy("chunk")).applyInArrow(_reassemble, "key long, ids array<int>")
     return ids.withColumnRenamed("key", key)
 
 
@@ -147,7 +171,7 @@ def decode_ids(encoded: DataFrame, rank_path: str, ids: str = "ids") -> DataFram
     tokens = spark.sparkContext.broadcast(table)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_id = Ragged(tokens.value, np.uint8)
+        by_id = Ragged.from_bytes(tokens.value, np.uint8)
         for batch in batches:
             lists = batch.column(batch.schema.get_field_index(ids))
             flat, ends = by_id.take(lists.flatten().to_numpy(zero_copy_only=False))

@@ -8,7 +8,6 @@ distinct piece split by the pattern once, and the results joined.
 from __future__ import annotations
 
 import re
-from array import array
 
 import numpy as np
 import regex
@@ -66,5 +65,20 @@ class PretokenChunk:
         """The distinct pre-tokens, and for each text the positions of its pre-tokens in that list."""
         words: list[str] = []
         number = _Numbers(words, spaced=False)
-        by_piece = Ragged([array("I", map(number.__getitem__, _split.findall(piece))).tobytes() for piece in self.pieces], np.uint32)
-        return words, [by_piece.take(text)[0] for text in self._texts]
+        # Pieces that begin with white space and end without can be split in one go.
+        apart = [p[0] not in " \n" or p[-1].isspace() for p in self.pieces]
+        order = np.argsort(apart, kind="stable")
+        joined = [self.pieces[i] for i in order[: len(apart) - sum(apart)]]
+        found = _split.findall("".join(joined))
+        ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+        last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))), "right")
+        others = [_split.findall(self.pieces[i]) for i in order[len(joined) :]]
+        for parts in others:
+            found += parts
+        lengths = np.empty(len(order), np.int64)
+        lengths[: len(joined)] = np.diff(last, prepend=0)
+        lengths[len(joined) :] = [len(parts) for parts in others]
+        split = Ragged(np.fromiter(map(number.__getitem__, found), np.uint32, len(found)), lengths)
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
+        return words, [split.take(place[text])[0] for text in self._texts]

@@ -6,12 +6,17 @@ import numpy as np
 
 
 class Ragged:
-    """Items of different lengths in one flat array, made from the bytes of each item's values."""
+    """Items of the given lengths, one after the other in ``values``."""
 
-    def __init__(self, items: list[bytes], dtype) -> None:
-        self.values = np.frombuffer(b"".join(items), dtype)
-        self.lengths = np.fromiter(map(len, items), np.int64, len(items)) // np.dtype(dtype).itemsize
-        self.starts = np.cumsum(self.lengths) - self.lengths
+    def __init__(self, values: np.ndarray, lengths: np.ndarray) -> None:
+        self.values, self.lengths = values, lengths
+        self.starts = np.cumsum(lengths) - lengths
+
+    @classmethod
+    def from_bytes(cls, items: list[bytes], dtype) -> Ragged:
+        """Items given by the bytes of their values."""
+        lengths = np.fromiter(map(len, items), np.int64, len(items)) // np.dtype(dtype).itemsize
+        return cls(np.frombuffer(b"".join(items), dtype), lengths)
 
     def take(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The items at ``index`` joined into one flat array, and the positions where items end (0 first)."""

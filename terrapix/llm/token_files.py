@@ -138,7 +138,7 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: st
 
         def flush() -> int:
             words, texts = chunk.split()
-            by_word = Ragged([*encode(words), np.array([END_ID], np.uint16).tobytes()], np.uint16)
+            by_word = Ragged.from_bytes([*encode(words), np.array([END_ID], np.uint16).tobytes()], np.uint16)
             numbers = [n for t in texts for n in (t, [len(words)])]
             ids, ends = by_word.take(np.concatenate(numbers).astype(np.int64))
             writer.add(keys, ids, ends[np.cumsum([len(t) + 1 for t in texts])])
