@@ -34,7 +34,7 @@ from terrapix.llm.ragged import Ragged
 from terrapix.operators.arrow import map_in_arrow
 from terrapix.session import table_path
 
-CHUNK_CHARS = 32_000_000
+CHUNK_CHARS = 16_000_000
 TEXTS_PER_PACK = 2_000
 KNOWN_WORDS = 1_000_000  # that a task remembers before it starts afresh
 
@@ -45,16 +45,24 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _chunks(batches: Iterator[pa.RecordBatch], rows) -> Iterator[pa.RecordBatch]:
+def _pack(values: np.ndarray) -> bytes:
+    return zstandard.compress(values.astype(np.uint32).tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(data), np.uint32)
+
+
+def _chunks(batches: Iterator[pa.RecordBatch], rows, with_positions: bool) -> Iterator[pa.RecordBatch]:
     """``rows(number, keys, chunk)`` of each chunk of a task's documents."""
-    number, chunk, keys = TaskContext.get().partitionId() << 32, PretokenChunk(), []
+    number, chunk, keys = TaskContext.get().partitionId() << 32, PretokenChunk(with_positions), []
     for batch in batches:
         for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             keys.append(key)
             chunk.add(text.as_py())
             if chunk.n_chars >= CHUNK_CHARS:
                 yield from rows(number, keys, chunk)
-                number, chunk, keys = number + 1, PretokenChunk(), []
+                number, chunk, keys = number + 1, PretokenChunk(with_positions), []
     if keys:
         yield from rows(number, keys, chunk)
 
@@ -65,29 +73,30 @@ def _word_packs(n_parts: int):
         part = np.fromiter((zlib.crc32(w.encode()) % n_parts for w in words), np.int32, len(words))
         order = np.argsort(part, kind="stable")
         used, starts = np.unique(part[order], return_index=True)
-        packs = np.split(order.astype(np.uint32), starts[1:])
-        texts = pa.array(words, pa.string()).take(pa.array(order))
-        ends = np.append(starts, len(words)).astype(np.int32)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(used), pa.array([number] * len(used), pa.int64()), pa.array([p.tobytes() for p in packs[: len(used)]], pa.binary()), pa.ListArray.from_arrays(pa.array(ends), texts)],
-            ["part", "chunk", "places", "words"],
-        )
+        packs = []
+        ends = np.append(starts, len(words))
+        for number_of, first, end in zip(used.tolist(), ends, ends[1:]):
+            places = np.sort(order[first:end])
+            some = [words[i] for i in places]
+            packs.append((number_of, number, _pack(places), _pack(np.array(list(map(len, some)))), zstandard.compress("".join(some).encode(), 1)))
+        columns = list(zip(*packs)) if packs else [()] * 5
+        types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "chunk", "places", "lengths", "words"])
 
-    return lambda batches: _chunks(batches, rows)
+    return lambda batches: _chunks(batches, rows, with_positions=False)
 
 
 def _text_packs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows(number: int, keys: list, chunk: PretokenChunk) -> Iterator[pa.RecordBatch]:
         words, texts = chunk.split()
-        pack = zstandard.ZstdCompressor(level=1).compress
         for at in range(0, len(texts), TEXTS_PER_PACK):
             some = texts[at : at + TEXTS_PER_PACK]
-            lengths = np.array([len(t) for t in some], np.int64)
-            columns = ([number], [len(words)], [keys[at : at + TEXTS_PER_PACK]], [lengths.tobytes()], [pack(np.concatenate(some).astype(np.uint32).tobytes())])
+            lengths = np.array([len(t) for t in some])
+            columns = ([number], [len(words)], [keys[at : at + TEXTS_PER_PACK]], [_pack(lengths)], [_pack(np.concatenate(some))])
             types = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.binary())
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chunk", "n_words", "keys", "lengths", "positions"])
 
-    yield from _chunks(batches, rows)
+    yield from _chunks(batches, rows, with_positions=True)
 
 
 def _encode_packs(ranks):
@@ -99,26 +108,27 @@ def _encode_packs(ranks):
         bpe = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks.value, special_tokens={})
         known: dict[str, bytes] = {}
         for batch in batches:
-            ids, lengths = [], []
-            for words in batch.column(2).to_pylist():
+            packs = []
+            for row in batch.to_pylist():
                 if len(known) > KNOWN_WORDS:
                     known.clear()
+                text, ends = zstandard.decompress(row["words"]).decode(), np.cumsum(_unpack(row["lengths"])).tolist()
+                words = [text[a:b] for a, b in zip([0, *ends], ends)]
                 for word in words:
                     if word not in known:
-                        known[word] = np.array(bpe.encode_ordinary(word), np.int32).tobytes()
-                found = [known[word] for word in words]
-                ids.append(b"".join(found))
-                lengths.append((np.fromiter(map(len, found), np.int32, len(found)) // 4).tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array(ids, pa.binary()), pa.array(lengths, pa.binary())], ["chunk", "places", "ids", "lengths"]
-            )
+                        known[word] = np.array(bpe.encode_ordinary(word), np.uint32).tobytes()
+                ids = Ragged.from_bytes([known[word] for word in words], np.uint32)
+                packs.append((row["chunk"], row["places"], _pack(ids.lengths), _pack(ids.values)))
+            columns = list(zip(*packs)) if packs else [()] * 4
+            types = (pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["chunk", "places", "lengths", "ids"])
 
     return encode
 
 
 def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
     """All documents of one chunk, from its encoded words."""
-    joined = {c: np.frombuffer(b"".join(words.column(c).to_pylist()), np.uint32) for c in ("places", "ids", "lengths")}
+    joined = {c: np.concatenate([np.zeros(0, np.uint32), *map(_unpack, words.column(c).to_pylist())]) for c in ("places", "lengths", "ids")}
     encoded = Ragged(joined["ids"].view(np.int32), joined["lengths"].astype(np.int64))
     pack = np.empty(len(joined["places"]), np.int64)
     pack[joined["places"]] = np.arange(len(pack))
@@ -126,9 +136,8 @@ def _reassemble(words: pa.Table, texts: pa.Table) -> pa.Table:
     for row in texts.to_pylist():
         if row["n_words"] != len(pack):
             raise RuntimeError("the documents changed while they were encoded; write them to a table first")
-        positions = np.frombuffer(zstandard.decompress(row["positions"]), np.uint32)
-        ids, ends = encoded.take(pack[positions])
-        text_ends = ends[np.cumsum(np.append(0, np.frombuffer(row["lengths"], np.int64)))]
+        ids, ends = encoded.take(pack[_unpack(row["positions"])])
+        text_ends = ends[np.cumsum(np.append(0, _unpack(row["lengths"]).astype(np.int64)))]
         keys.append(pa.array(row["keys"], pa.int64()))
         lists.append(pa.ListArray.from_arrays(pa.array(text_ends.astype(np.int32)), pa.array(ids)))
     return pa.table({"key": pa.chunked_array(keys, pa.int64()), "ids": pa.chunked_array(lists, pa.list_(pa.int32()))})
@@ -149,9 +158,9 @@ def encode_texts(docs: DataFrame, rank_path: str, key: str = "doc_id", text: str
     ranks = spark.sparkContext.broadcast(read_ranks(rank_path))  # as large as the vocabulary
     rows = docs.select(F.col(key).cast("long"), F.col(text))
     parts = 8 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    words = map_in_arrow(rows, _word_packs(parts), "part int, chunk long, places binary, words array<string>")
-    shuffled = words.repartition("part").select("chunk", "places", "words")
-    encoded = map_in_arrow(shuffled, _encode_packs(ranks), "chunk long, places binary, ids binary, lengths binary")
+    words = map_in_arrow(rows, _word_packs(parts), "part int, chunk long, places binary, lengths binary, words binary")
+    shuffled = words.repartition("part").select("chunk", "places", "lengths", "words")
+    encoded = map_in_arrow(shuffled, _encode_packs(ranks), "chunk long, places binary, lengths binary, ids binary")
     texts = map_in_arrow(rows, _text_packs, "chunk long, n_words long, keys array<long>, lengths binary, positions binary")
     ids = encoded.groupBy("chunk").cogroup(texts.groupBy("chunk")).applyInArrow(_reassemble, "key long, ids array<int>")
     return ids.withColumnRenamed("key", key)

@@ -24,61 +24,54 @@ _other_space = re.compile("[\t\x0b\x0c\r\x1c-\x1f\x85\xa0  -     
 class _Numbers(dict):
     """Numbers new keys in the order they are first looked up."""
 
-    def __init__(self, texts: list[str], spaced: bool) -> None:
-        super().__init__()
-        self.texts, self.spaced = texts, spaced
-
     def __missing__(self, key: str) -> int:
-        self[key] = number = len(self.texts)
-        self.texts.append(" " + key if self.spaced and key[:1] != "\n" else key)
+        self[key] = number = len(self)
         return number
 
 
 class PretokenChunk:
-    """Texts gathered as numbers of distinct pre-tokens."""
+    """The distinct pre-tokens of some texts and, unless only those are wanted, each text as positions among them."""
 
-    def __init__(self) -> None:
-        self.pieces: list[str] = []
-        self._after_space = _Numbers(self.pieces, spaced=True)
-        self._literal = _Numbers(self.pieces, spaced=False)
-        self._texts: list[np.ndarray] = []
+    def __init__(self, with_positions: bool = True) -> None:
+        self.with_positions = with_positions
+        self._after_space, self._whole = _Numbers(), _Numbers()  # pieces without their space, and as they are
+        self._texts: list[np.ndarray] = []  # numbers of pieces; those of whole ones count down from -1
         self.n_chars = 0
 
     def add(self, text: str | None) -> None:
         """Add one text; null counts as empty."""
-        if not text:
-            self._texts.append(np.zeros(0, np.int64))
-            return
+        text = text or ""
         self.n_chars += len(text)
         # Usual texts have single spaces and line breaks only, which str.split cuts fastest.
-        words = text.replace("\n", " \n").split(" ")
-        if "" in words or "\n" in words or _other_space.search(text):
-            found = _pieces.findall(text)
-            self._texts.append(np.fromiter(map(self._literal.__getitem__, found), np.int64, len(found)))
+        pieces = text.replace("\n", " \n").split(" ")
+        if "" in pieces or "\n" in pieces or _other_space.search(text):
+            whole, pieces = _pieces.findall(text), []
+        else:
+            whole = [pieces.pop(0)]
+        if not self.with_positions:
+            self._whole |= dict.fromkeys(whole)
+            self._after_space |= dict.fromkeys(pieces)
             return
-        numbers = np.empty(len(words), np.int64)
-        numbers[0] = self._literal[words[0]]
-        numbers[1:] = np.fromiter(map(self._after_space.__getitem__, words[1:]), np.int64, len(words) - 1)
+        numbers = np.empty(len(whole) + len(pieces), np.int32)
+        numbers[: len(whole)] = [-1 - self._whole[piece] for piece in whole]
+        numbers[len(whole) :] = np.fromiter(map(self._after_space.__getitem__, pieces), np.int32, len(pieces))
         self._texts.append(numbers)
 
     def split(self) -> tuple[list[str], list[np.ndarray]]:
-        """The distinct pre-tokens, and for each text the positions of its pre-tokens in that list."""
-        words: list[str] = []
-        number = _Numbers(words, spaced=False)
-        # Pieces that begin with white space and end without can be split in one go.
-        apart = [p[0] not in " \n" or p[-1].isspace() for p in self.pieces]
-        order = np.argsort(apart, kind="stable")
-        joined = [self.pieces[i] for i in order[: len(apart) - sum(apart)]]
+        """The distinct pre-tokens, and for each text the positions of its pre-tokens in that list.
+
+        The list is the same with and without positions.
+        """
+        # These begin with white space and end without, so they can be split in one go.
+        joined = [piece if piece[0] == "\n" else " " + piece for piece in self._after_space]
         found = _split.findall("".join(joined))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))), "right")
-        others = [_split.findall(self.pieces[i]) for i in order[len(joined) :]]
+        others = [_split.findall(piece) for piece in self._whole]
         for parts in others:
             found += parts
-        lengths = np.empty(len(order), np.int64)
-        lengths[: len(joined)] = np.diff(last, prepend=0)
-        lengths[len(joined) :] = [len(parts) for parts in others]
-        split = Ragged(np.fromiter(map(number.__getitem__, found), np.uint32, len(found)), lengths)
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        return words, [split.take(place[text])[0] for text in self._texts]
+        number = _Numbers()
+        numbers = np.fromiter(map(number.__getitem__, found), np.uint32, len(found))
+        by_piece = Ragged(numbers, np.append(np.diff(last, prepend=0), np.array([len(parts) for parts in others], np.int64)))
+        texts = (np.where(text < 0, len(joined) - 1 - text, text) for text in self._texts)
+        return list(number), [by_piece.take(text)[0] for text in texts]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import numpy as np
 
+_ITEMS_AT_ONCE = 1 << 18
+
 
 class Ragged:
     """Items of the given lengths, one after the other in ``values``."""
@@ -23,6 +25,11 @@ class Ragged:
         lengths = self.lengths[index]
         ends = np.zeros(len(index) + 1, np.int64)
         np.cumsum(lengths, out=ends[1:])
-        source = np.repeat(self.starts[index] - ends[:-1], lengths)
-        source += np.arange(ends[-1])
-        return self.values[source], ends
+        joined = np.empty(ends[-1], self.values.dtype)
+        for at in range(0, len(index), _ITEMS_AT_ONCE):  # the places to copy from take more room than the values
+            part = slice(at, at + _ITEMS_AT_ONCE)
+            first, last = ends[at], ends[min(at + _ITEMS_AT_ONCE, len(index))]
+            source = np.repeat(self.starts[index[part]] - ends[:-1][part], lengths[part])
+            source += np.arange(first, last)
+            joined[first:last] = self.values[source]
+        return joined, ends
