@@ -235,7 +235,8 @@ def rollout(maps: DataFrame) -> tuple[DataFrame, DataFrame]:
     n = F.col("layers") * F.col("heads") * F.col("tokens") * F.col("tokens")
     grid = F.floor(F.sqrt(F.col("tokens") - 1)).cast("int")
     square = (F.col("tokens") > 1) & (grid * grid == F.col("tokens") - 1)
-    reason = F.when(F.size("weights") != n, F.lit("weights_length")).when(~square, F.lit("tokens_not_square"))
+    complete = F.coalesce(F.size("weights") == n, F.lit(False))  # null weights or sizes are malformed too
+    reason = F.when(~complete, F.lit("weights_length")).when(~square, F.lit("tokens_not_square"))
     checked = maps.distinct().withColumn("reason", reason)
     good = checked.filter(F.col("reason").isNull()).withColumn("grid", grid)
     rejects = checked.filter(F.col("reason").isNotNull()).select("image_name", "model", "layers", "heads", "tokens", "reason")

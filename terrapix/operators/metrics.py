@@ -132,11 +132,11 @@ def regression_metrics(rows: DataFrame, by: Sequence[str] = EVAL_KEY, output: st
     The correlation is null when either column is constant.
     """
     o, t = F.col(output), F.col(target)
-    sd_o, sd_t = F.stddev_pop(o), F.stddev_pop(t)
+    varied = (F.min(o) < F.max(o)) & (F.min(t) < F.max(t))  # exact, where a rounded deviation may not be zero
     return rows.groupBy(*by).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg(F.pow(o - t, 2)).alias("mse"),
-        F.when((sd_o > 0) & (sd_t > 0), F.covar_pop(o, t) / (sd_o * sd_t)).alias("correlation"),
+        F.when(varied, F.try_divide(F.covar_pop(o, t), F.stddev_pop(o) * F.stddev_pop(t))).alias("correlation"),
     )
 
 

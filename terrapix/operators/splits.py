@@ -8,11 +8,13 @@ does not depend on partitioning or the order rows arrive in.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from terrapix.operators.ranking import global_rank
+from terrapix.sources.io import complete_tables
 
 
 def seeded_digest(seed: int, *parts) -> F.Column:
@@ -72,19 +74,19 @@ def epoch_batches(split: DataFrame, size: int = 16, epochs: int = 10, seed: int
 def load_or_create_split(spark, clusters: DataFrame, path: str, fraction: float = 0.15, seed: int = 231) -> DataFrame:
     """Reuse the split saved at ``path``, or create it with ``holdout_split`` and save it.
 
-    Clusters missing from a saved split are added as train and appended, so
-    saved assignments never change and later runs return the same rows.
+    Clusters missing from a saved split are added as train, so saved
+    assignments never change and later runs return the same rows. Every save
+    is a folder of its own under ``path``, which counts once it is complete: a
+    save that was stopped leaves no trace in the split.
     """
-    from terrapix.sources.io import table_exists
-
     ids = clusters.select("cluster_id").distinct()
-    if not table_exists(spark, path):
-        created = holdout_split(ids, fraction=fraction, seed=seed).select("cluster_id", "split")
-        created.write.mode("errorifexists").parquet(path)
+    saves = complete_tables(spark, path)
+    if saves:
+        known = spark.read.parquet(*saves).select("cluster_id")
+        new = ids.join(known, "cluster_id", "left_anti").withColumn("split", F.lit("train"))
     else:
-        saved = spark.read.parquet(path)
-        new = ids.join(saved.select("cluster_id"), "cluster_id", "left_anti").withColumn("split", F.lit("train"))
-        if not new.isEmpty():
-            new.write.mode("append").parquet(path)
-    saved = spark.read.parquet(path)
+        new = holdout_split(ids, fraction=fraction, seed=seed).select("cluster_id", "split")
+    if not saves or not new.isEmpty():
+        new.write.parquet(f"{path}/save={len(saves):06d}-{uuid.uuid4().hex[:8]}")
+    saved = spark.read.parquet(*complete_tables(spark, path))
     return saved.join(ids, "cluster_id", "left_semi").select("cluster_id", "split")

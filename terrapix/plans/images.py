@@ -51,7 +51,12 @@ def tile_rejects(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFr
 
 def tile_id_mismatches(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFrame:
     """Records whose stored id differs from the id their file name gives."""
-    current = _current(spark, data_dir, side)
+    tiles = _tiles(spark, data_dir).drop("red", "green", "blue")  # no band is read
+    records = tiles.select(
+        "path", "record_no", id_from_tile_name("path").alias("file_id"), F.col("dhsid").alias("record_id"), "ingested_at",
+        TL.fingerprint(tiles).alias("_fp"),
+    )
+    current = TL.current_records(records)
     return current.filter(~F.col("record_id").eqNullSafe(F.col("file_id"))).select("path", "record_no", "file_id", "record_id")
 
 
@@ -91,18 +96,22 @@ def build_image_dataset(spark: SparkSession, data_dir: str, side: int = SIDE, ou
     """
     out = out_dir or work_dir(spark, "build_image_dataset")
     labels = curate_quintile_labels(spark, data_dir, f"{out}/labels")
-    decoded = TL.decoded_records(_tiles(spark, data_dir), side, extra=("red", "green", "blue"))
-    # Bands become bytes inside the scan's task; byte images are then
-    # partitioned once by file id, which both the de-duplication and the
-    # label join reuse, so neither shuffles them again.
+    labelled = labels.select(F.col("cluster_id").alias("file_id"))
+    tiles = _tiles(spark, data_dir)
+    # The rejects need band lengths only, so no image is composed for them.
+    lengths = TL.current_records(TL.decoded_records(tiles, side).join(labelled, "file_id", "left_semi"))
+    lengths.filter(~F.col("valid")).select(
+        "path", "record_no", "file_id", "record_id", TL.reject_reason(side).alias("reason"), "n_red", "n_green", "n_blue"
+    ).write.mode("overwrite").parquet(f"{out}/rejects")
+    # Tiles without a label are dropped before their bands are composed. The
+    # byte images are then partitioned once by file id, which both the
+    # de-duplication and the label join reuse.
+    decoded = TL.decoded_records(tiles, side, extra=("red", "green", "blue")).join(labelled, "file_id", "left_semi")
     composed = I.compose_images(decoded, side).repartition("file_id")
     current = TL.current_records(composed, extra_key=("file_id",))
     current = current.join(
         labels.select(F.col("cluster_id").alias("file_id"), "bmi_class", "country", "year"), "file_id"
     )
-    current.filter(~F.col("valid")).select(
-        "path", "record_no", "file_id", "record_id", TL.reject_reason(side).alias("reason"), "n_red", "n_green", "n_blue"
-    ).write.mode("overwrite").parquet(f"{out}/rejects")
     images = current.filter("valid").select(
         "path", "record_no", F.col("file_id").alias("cluster_id"), "record_id", "bmi_class",
         F.lit(side).alias("height"), F.lit(side).alias("width"), F.lit(3).alias("channels"), "pixels", "country", "year",

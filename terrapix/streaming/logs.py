@@ -18,7 +18,7 @@ COLUMNS = [
 
 
 def start_log_ingest(
-    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int | None = 1
+    spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Parse log files as they land in ``source_dir`` into evaluation rows under ``table_dir``.
 
@@ -28,7 +28,9 @@ def start_log_ingest(
     stream = file_stream(spark, source_dir, RUN_LOGS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        blocks = ingest_run_logs(batch).join(batch.select("run", "file_name", "written_at"), ["run", "file_name"])
+        # A file delivered twice within a batch counts once, as its latest text.
+        files = batch.groupBy("run", "file_name").agg(F.max(F.struct("written_at", "text")).alias("_last")).select("run", "file_name", "_last.*")
+        blocks = ingest_run_logs(files).join(files.select("run", "file_name", "written_at"), ["run", "file_name"])
         blocks.write.mode("overwrite").parquet(batch_path(table_dir, batch_id))
 
     return start(stream, handle, checkpoint_dir, available_now, name=None)

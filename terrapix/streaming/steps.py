@@ -19,7 +19,7 @@ STORED = T.StructType(STEP_METRICS.fields + [T.StructField("batch_id", T.LongTyp
 
 def start_run_monitor(
     spark: SparkSession, source_dir: str, state_dir: str, checkpoint_dir: str, every: int = 200,
-    available_now: bool = True, files_per_batch: int | None = 1,
+    available_now: bool = True, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Keep running figures per run and epoch current as step rows land in ``source_dir``.
 
@@ -36,6 +36,7 @@ def start_run_monitor(
         touched = batch.select(*GROUP).distinct()
         history = spark.read.schema(STORED).parquet(steps_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         history = history.join(touched, GROUP, "left_semi").select(*[f.name for f in STEP_METRICS.fields])
+        touched.write.mode("overwrite").parquet(batch_path(f"{state_dir}/touched", batch_id))
         latest, _ = resolve_steps(history)
         running_metrics(latest, every=every).write.mode("overwrite").parquet(batch_path(metrics_dir, batch_id))
 
@@ -43,12 +44,12 @@ def start_run_monitor(
 
 
 def current_running_metrics(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Running figures of every run and epoch from the batch that last recomputed it."""
+    """Running figures of every run and epoch from the batch that last recomputed it, which may have left none."""
     metrics_dir = f"{state_dir}/metrics"
     if not table_exists(spark, metrics_dir):
         return spark.createDataFrame([], "run string, epoch int, step int, running_loss double, running_accuracy double, n_seen bigint")
     rows = spark.read.parquet(metrics_dir)
-    last = rows.groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
+    last = spark.read.parquet(f"{state_dir}/touched").groupBy(*GROUP).agg(F.max("batch_id").alias("batch_id"))
     return rows.join(last, [*GROUP, "batch_id"], "left_semi").select(
         "run", "epoch", "step", "running_loss", "running_accuracy", "n_seen"
     )

@@ -15,19 +15,21 @@ from terrapix.streaming.common import batch_path, file_stream, start
 
 def start_tile_ingest(
     spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, side: int = 32,
-    available_now: bool = True, files_per_batch: int | None = 1,
+    available_now: bool = True, files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Decode, validate and convert tile records as they land; late records are all kept.
 
-    Each micro-batch writes its decoded records, with RGB bytes for valid
-    ones, under ``table_dir/records``. No watermark drops rows: a late record
-    takes part in the merge like any other.
+    Each micro-batch writes its valid records with their RGB bytes under
+    ``table_dir/images`` and the others under ``table_dir/rejects``. No
+    watermark drops rows: a late record takes part in the merge like any other.
     """
     stream = file_stream(spark, source_dir, TILE_RECORDS, files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         decoded = TL.decoded_records(batch, side, extra=("red", "green", "blue"))
-        I.compose_images(decoded, side).write.mode("overwrite").parquet(batch_path(f"{table_dir}/records", batch_id))
+        valid, others = decoded.filter("valid"), decoded.filter("NOT coalesce(valid, false)")
+        I.compose_images(valid, side).write.mode("overwrite").parquet(batch_path(f"{table_dir}/images", batch_id))
+        others.drop("red", "green", "blue").write.mode("overwrite").parquet(batch_path(f"{table_dir}/rejects", batch_id))
 
     return start(stream, handle, checkpoint_dir, available_now)
 
@@ -38,10 +40,10 @@ def current_tiles(spark: SparkSession, table_dir: str, side: int = 32) -> tuple[
     One row per ``(path, record_no)``: equal records (also delivered again
     after a restart) count once and the latest ``ingested_at`` wins.
     """
-    records_dir = f"{table_dir}/records"
-    if not table_exists(spark, records_dir):
-        raise ValueError(f"no tile batches under {records_dir}")
-    current = TL.current_records(spark.read.parquet(records_dir).drop("batch_id"))
+    if not table_exists(spark, f"{table_dir}/images"):
+        raise ValueError(f"no tile batches under {table_dir}")
+    written = spark.read.parquet(f"{table_dir}/images").unionByName(spark.read.parquet(f"{table_dir}/rejects"), allowMissingColumns=True)
+    current = TL.current_records(written.drop("batch_id"))
     records = current.select("path", "record_no", "file_id", "record_id", "valid", "ingested_at")
     images = current.filter("valid").select("path", "record_no", "file_id", "record_id", "low", "high", "pixels")
     rejects = current.filter(~F.col("valid")).select(
