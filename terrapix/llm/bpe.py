@@ -34,8 +34,9 @@ from terrapix.llm.ragged import Ragged
 from terrapix.operators.arrow import map_in_arrow
 from terrapix.session import table_path
 
-CHUNK_CHARS = 16_000_000
+CHUNK_CHARS = 10_000_000
 TEXTS_PER_PACK = 2_000
+ROWS_AT_ONCE = 500  # that are decoded together
 KNOWN_WORDS = 1_000_000  # that a task remembers before it starts afresh
 
 
@@ -181,7 +182,8 @@ def decode_ids(encoded: DataFrame, rank_path: str, ids: str = "ids") -> DataFram
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         by_id = Ragged.from_bytes(tokens.value, np.uint8)
-        for batch in batches:
+        slices = (batch.slice(at, ROWS_AT_ONCE) for batch in batches for at in range(0, len(batch), ROWS_AT_ONCE))
+        for batch in slices:
             lists = batch.column(batch.schema.get_field_index(ids))
             flat, ends = by_id.take(lists.flatten().to_numpy(zero_copy_only=False))
             lengths = np.asarray(lists.value_lengths().fill_null(0))
