@@ -8,7 +8,7 @@ those.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from terrapix.functions.ids import file_name_of, id_from_tile_name
@@ -87,6 +87,51 @@ def current_records(records: DataFrame, extra_key: tuple[str, ...] = ()) -> Data
     return agg.select(*key, *[F.col("_best")[c].alias(c) for c in records.columns if c not in key])
 
 
+def band_figures(band: str) -> Column:
+    """Count, mean, squared deviations, least and greatest of a band's values, and the number of missing ones."""
+    present = f"filter({band}, v -> v IS NOT NULL AND NOT isnan(v))"
+    return F.expr(f"""named_struct(
+        'moments', aggregate({present}, named_struct('n', 0D, 'mean', 0D, 'squares', 0D), (a, v) -> named_struct(
+            'n', a.n + 1D,
+            'mean', a.mean + (v - a.mean) / (a.n + 1D),
+            'squares', a.squares + (v - a.mean) * (v - a.mean) * a.n / (a.n + 1D))),
+        'low', CAST(array_min({present}) AS DOUBLE), 'high', CAST(array_max({present}) AS DOUBLE),
+        'n_missing', CAST(size({band}) - size({present}) AS LONG))""")
+
+
+def tile_figures(tiles: DataFrame, side: int) -> DataFrame:
+    """``survey``, ``band`` and the band's figures for every valid tile.
+
+    Equal records count once; of those that share path and number only the
+    latest count. Bands are reduced to their figures before the shuffle.
+    """
+    valid = F.coalesce(F.forall(F.array(*map(band_length, BANDS)), lambda n: n == side * side), F.lit(False))
+    figures = F.when(valid, F.array(*(F.struct(F.lit(b).alias("band"), band_figures(b).alias("f")) for b in BANDS)))
+    reduced = tiles.select(*KEY, "ingested_at", fingerprint(tiles).alias("_fp"), figures.alias("figures"))
+    records = reduced.groupBy(*KEY, "ingested_at", "_fp").agg(F.first("figures").alias("figures"))
+    latest = F.max("ingested_at").over(Window.partitionBy(*KEY))
+    current = records.withColumn("_latest", latest).where("ingested_at <=> _latest AND figures IS NOT NULL")
+    return current.select(F.substring(file_name_of("path"), 1, 6).alias("survey"), F.explode("figures").alias("b")).select(
+        "survey", "b.band", "b.f.moments.*", "b.f.low", "b.f.high", "b.f.n_missing"
+    )
+
+
+def band_statistics(figures: DataFrame) -> DataFrame:
+    """Mean, spread and range of all pixels per survey and band, from ``tile_figures``, which is read twice."""
+    by = ["survey", "band"]
+    totals = figures.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_tiles"), F.sum("n_missing").alias("n_missing"), F.sum("n").alias("total"),
+        F.try_divide(F.sum(F.col("n") * F.col("mean")), F.sum("n")).alias("centre"),
+        F.min("low").alias("low"), F.max("high").alias("high"),
+    )
+    off = F.col("mean") - F.col("centre")
+    squares = figures.join(totals.select(*by, "centre"), by).groupBy(*by).agg(F.sum(F.col("squares") + F.col("n") * off * off).alias("squares"))
+    spread = F.when(F.col("low") == F.col("high"), F.lit(0.0)).otherwise(F.sqrt(F.try_divide("squares", "total")))
+    return totals.join(squares, by, "left").select(
+        *by, "n_tiles", "n_missing", F.col("centre").alias("mean"), spread.alias("std"), "low", "high"
+    )
+
+
 def reject_reason(side: int) -> Column:
     """The first band, in red, green, blue order, that does not hold ``side`` squared values."""
     full = side * side

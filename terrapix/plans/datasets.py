@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrapix.functions.ids import country_of, file_stem, year_of
+from terrapix.functions.ids import country_of, file_stem, id_from_tile_name, year_of
 from terrapix.functions.numeric import is_missing, round_even
 from terrapix.operators import joins as J
 from terrapix.operators.embeddings import upsert_embeddings
@@ -14,6 +14,7 @@ from terrapix.operators.ranking import global_rank
 from terrapix.operators.splits import epoch_batches as _epoch_batches
 from terrapix.operators.splits import holdout_split as _holdout_split
 from terrapix.operators.splits import load_or_create_split as _load_or_create
+from terrapix.operators.tiles import BANDS, band_length
 from terrapix.plans.survey import curate_quintile_labels
 from terrapix.session import work_dir
 from terrapix.sources.features import pack_features
@@ -180,3 +181,31 @@ def upsert_image_embeddings(spark: SparkSession, data_dir: str, table_dir: str |
     """Merge the scorings into the current embedding table, one row per image and model."""
     table = table_dir or f"{work_dir(spark, 'image_embeddings')}/table"
     return upsert_embeddings(spark, read_table(spark, data_dir, "image_embeddings"), table)
+
+
+def training_coverage(spark: SparkSession, data_dir: str, side: int = 32, out_dir: str | None = None) -> DataFrame:
+    """Per survey used in training, how many labelled clusters have a tile, a valid image, an embedding and features.
+
+    Clusters without an image, embedding or features go to ``incomplete`` with
+    the list of what they lack.
+    """
+    out = out_dir or work_dir(spark, "training_coverage")
+    labels = curate_quintile_labels(spark, data_dir, f"{out}/labels").select("cluster_id", "country", "year")
+    full = F.forall(F.array(*map(band_length, BANDS)), lambda n: n == side * side)
+    tiles = read_table(spark, data_dir, "tile_records").select(id_from_tile_name("path").alias("cluster_id"), full.alias("image"))
+    embeddings = read_table(spark, data_dir, "image_embeddings").filter("model = 'vit_b16'")
+    parts = [
+        tiles.groupBy("cluster_id").agg(F.lit(True).alias("file"), F.max("image").alias("image")),
+        embeddings.select(file_stem("image_name").alias("cluster_id")).distinct().withColumn("embedding", F.lit(True)),
+        read_table(spark, data_dir, "cluster_features").select(F.col("dhsid").alias("cluster_id")).distinct().withColumn("features", F.lit(True)),
+    ]
+    for part in parts:
+        labels = labels.join(part, "cluster_id", "left")
+    has = ("file", "image", "embedding", "features")
+    clusters = write_parquet(labels.fillna(False, list(has)), f"{out}/clusters")
+    lacks = F.filter(F.array(*(F.when(~F.col(c), F.lit(c)) for c in has)), lambda c: c.isNotNull())
+    clusters.select("cluster_id", lacks.alias("lacks")).filter("size(lacks) > 0").write.mode("overwrite").parquet(f"{out}/incomplete")
+    return clusters.groupBy("country", "year").agg(
+        F.count(F.lit(1)).alias("n_clusters"), *(F.count_if(F.col(c)).alias(f"n_{c}") for c in has),
+        F.count_if(F.expr("image AND embedding AND features")).alias("n_complete"),
+    )

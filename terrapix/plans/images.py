@@ -11,9 +11,10 @@ from terrapix.operators import images as I
 from terrapix.operators import tiles as TL
 from terrapix.plans.survey import curate_quintile_labels
 from terrapix.session import work_dir
-from terrapix.sources.images import read_npy_images, write_npy
+from terrapix.sources.images import load_arrays, read_npy_images, write_npy
 from terrapix.sources.io import write_parquet
 from terrapix.sources.tables import read_table
+from terrapix.sources.tfrecord import decode_files
 
 SIDE = 32  # side of the delivered tiles; full-size tiles have 511
 
@@ -49,6 +50,20 @@ def tile_rejects(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFr
     return current.select("path", "record_no", TL.reject_reason(side).alias("reason"), "n_red", "n_green", "n_blue")
 
 
+def tile_image_statistics(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFrame:
+    """Mean, spread and range of each band over the valid tiles of every survey, to spot drift between deliveries."""
+    figures = TL.tile_figures(_tiles(spark, data_dir), side)
+    return TL.band_statistics(write_parquet(figures, work_dir(spark, "tile_figures")))
+
+
+def decode_tile_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Records of raw tile files, written as ``records``; damaged files and incomplete records go to ``rejects``."""
+    out = out_dir or work_dir(spark, "decode_tile_files")
+    decoded = write_parquet(decode_files(read_table(spark, data_dir, "tile_files")), f"{out}/decoded")
+    decoded.filter("reason IS NOT NULL").select("path", "record_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
+    return write_parquet(decoded.filter("reason IS NULL").drop("reason"), f"{out}/records")
+
+
 def tile_id_mismatches(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFrame:
     """Records whose stored id differs from the id their file name gives."""
     tiles = _tiles(spark, data_dir).drop("red", "green", "blue")  # no band is read
@@ -85,6 +100,23 @@ def _image_table(spark: SparkSession, data_dir: str, side: int) -> DataFrame:
     return images.withColumn("height", F.lit(side)).withColumn("width", F.lit(side)).withColumn("channels", F.lit(3))
 
 
+def load_labelled_images(
+    spark: SparkSession, data_dir: str, folder: str, loader, transform=None, out_dir: str | None = None
+) -> DataFrame:
+    """Images of any format below ``folder`` with their BMI class, ready for training.
+
+    ``loader`` and ``transform`` are the caller's (see ``load_arrays``). A file
+    belongs to the cluster that its name gives up to the first dot; files of
+    unlabelled clusters are listed in ``unlabelled`` and never decoded.
+    """
+    out = out_dir or work_dir(spark, "load_labelled_images")
+    labels = curate_quintile_labels(spark, data_dir, f"{out}/labels").select("cluster_id", F.col("bmi_class").alias("label"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = files.select("path", "content", file_stem("path").alias("cluster_id"))
+    files.select("path", "cluster_id").join(labels, "cluster_id", "left_anti").write.mode("overwrite").parquet(f"{out}/unlabelled")
+    return load_arrays(files.join(labels, "cluster_id").select("cluster_id", "label", "content"), loader, transform)
+
+
 def build_image_dataset(spark: SparkSession, data_dir: str, side: int = SIDE, out_dir: str | None = None) -> DataFrame:
     """From survey rows and raw tiles to labelled, validated, scaled RGB images written by survey.
 

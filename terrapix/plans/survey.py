@@ -29,6 +29,7 @@ from terrapix.operators.ranking import global_rank
 from terrapix.session import work_dir
 from terrapix.sources.io import write_parquet
 from terrapix.sources.survey import read_survey_table as _read_survey, tidy_columns, urban_rural_flag
+from terrapix.sources.survey_files import parse_survey_files
 from terrapix.sources.tables import read_table
 
 SURVEY = "survey_clusters"
@@ -250,6 +251,27 @@ def nonzero_vaccination_mortality(spark: SparkSession, data_dir: str) -> DataFra
     )
 
 
+def vaccination_mortality_histograms(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """One histogram each of vaccination and mortality over their observed range, of clusters where neither is 0."""
+    rows = nonzero_vaccination_mortality(spark, data_dir)
+    outcomes = ("vaccination", "mortality")
+    ranges = rows.agg(*(f(c).alias(f"{f.__name__}_{c}") for c in outcomes for f in (F.min, F.max))).first()
+    parts = []
+    for c in outcomes:
+        low, high = ranges[f"min_{c}"], ranges[f"max_{c}"]
+        counted = histogram(rows, c, bins, low or 0.0, high or 0.0)
+        parts.append((counted if low is not None else counted.limit(0)).select(F.lit(c).alias("outcome"), "*"))
+    return parts[0].unionByName(parts[1])
+
+
+def load_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Survey deliveries in CSV files as one typed table; unreadable rows and files go to ``rejects``."""
+    out = out_dir or work_dir(spark, "load_survey_files")
+    parsed = write_parquet(parse_survey_files(read_table(spark, data_dir, "survey_files")), f"{out}/parsed")
+    parsed.filter("reason IS NOT NULL").select("file_name", "row_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
+    return parsed.filter("reason IS NULL").drop("row_no", "reason")
+
+
 def outcome_map_layer(spark: SparkSession, data_dir: str, cap: float = 35.0) -> DataFrame:
     """Point table ``(cluster_id, lon, lat, value)`` of distinct rows, mean BMI capped at ``cap``."""
     rows = _survey(spark, data_dir).distinct()

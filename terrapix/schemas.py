@@ -103,6 +103,9 @@ CLUSTER_FEATURES = T.StructType(
     + [T.StructField(c, T.DoubleType()) for c in FEATURE_COLUMNS]
 )
 
+TILE_FILES = T.StructType([T.StructField("path", T.StringType()), T.StructField("content", T.BinaryType())])
+SURVEY_FILES = T.StructType([T.StructField("file_name", T.StringType()), T.StructField("content", T.StringType())])
+
 TABLES = {
     "survey_clusters": SURVEY_CLUSTERS,
     "tile_records": TILE_RECORDS,
@@ -114,4 +117,6 @@ TABLES = {
     "attention_maps": ATTENTION_MAPS,
     "id_lists": ID_LISTS,
     "cluster_features": CLUSTER_FEATURES,
+    "tile_files": TILE_FILES,
+    "survey_files": SURVEY_FILES,
 }

@@ -98,3 +98,25 @@ def read_npy_images(spark: SparkSession, root: str) -> tuple[DataFrame, DataFram
     good = parsed.filter(F.col("reason").isNull()).select("cluster_id", "height", "width", "channels", "pixels")
     bad = parsed.filter(F.col("reason").isNotNull()).select("path", "cluster_id", "reason")
     return good, bad
+
+
+def load_arrays(files: DataFrame, loader, transform=None) -> DataFrame:
+    """Apply the caller's functions to image files: adds ``shape`` and ``values`` (row-major) in place of ``content``.
+
+    ``loader`` turns a file's bytes into a NumPy array, and ``transform`` that
+    array into the one to train on. Workers must be able to import both.
+    """
+    others = [c for c in files.columns if c != "content"]
+
+    def run(batches):
+        for batch in batches:
+            for i in range(len(batch)):
+                array = loader(batch.column(len(others))[i].as_py())
+                array = np.asarray(array if transform is None else transform(array), np.float32)
+                made = [pa.array([list(array.shape)], pa.list_(pa.int32())), pa.array([array.ravel()], pa.list_(pa.float32()))]
+                row = batch.slice(i, 1)
+                yield pa.RecordBatch.from_arrays([*row.columns[:-1], *made], [*others, "shape", "values"])
+
+    rows = files.select(*others, "content")
+    added = [T.StructField("shape", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.FloatType()))]
+    return map_in_arrow(rows, run, T.StructType([*rows.schema[: len(others)], *added]))

@@ -38,6 +38,18 @@ def test_embedding_upserts(spark, tmp_path):
     assert current["a.npy"]["embedding"] == [5.0, 6.0] and current["a.npy"]["dims"] == 2 and current["b.npy"]["dims"] == 1
 
 
+def test_embedding_conflicts_outlast_reloads(spark, tmp_path):
+    table = str(tmp_path / "emb")
+    t0, t1, t2 = (dt.datetime(2024, month, 1) for month in (1, 2, 3))
+    load = lambda *rows: upsert_embeddings(
+        spark, spark.createDataFrame([("a.npy", "m", *row) for row in rows], "image_name string, model string, embedding array<float>, scored_at timestamp"), table
+    ).collect()
+    assert load(([1.0], t1), ([2.0], t1)) == []
+    assert load(([1.0], t1)) == [] and load(([3.0], t0)) == []
+    assert spark.read.parquet(f"{table}/conflicts/version=000003").count() == 1
+    assert [r["embedding"] for r in load(([4.0], t2))] == [[4.0]]
+
+
 def test_run_metrics_reload_replaces_rows(spark, sf0001, tmp_path):
     table = str(tmp_path / "metrics")
     first = runs.write_run_metrics(spark, sf0001, table).count()
