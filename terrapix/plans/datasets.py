@@ -171,10 +171,9 @@ def attach_features(spark: SparkSession, data_dir: str, model: str = "vit_b16",
     embeddings = read_table(spark, data_dir, "image_embeddings").filter(F.col("model") == model)
     clusters = embeddings.select(file_stem("image_name").alias("cluster_id")).distinct()
     packed = pack_features(read_table(spark, data_dir, "cluster_features"), keep=())
-    unique, _ = J.unique_features(packed)
-    matched = clusters.join(unique, "cluster_id")
-    J.exclude_ids(clusters, unique.select("cluster_id")).write.mode("overwrite").parquet(f"{out}/missing")
-    return matched.select("cluster_id", "features")
+    matched = J.unique_features(packed, clusters)
+    J.exclude_ids(clusters, matched.select("cluster_id")).write.mode("overwrite").parquet(f"{out}/missing")
+    return matched
 
 
 def upsert_image_embeddings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:

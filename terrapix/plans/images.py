@@ -197,11 +197,12 @@ def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Images scaled by their attention masks; ids matching several first-record images are rejected."""
     out = out_dir or work_dir(spark, "attention_overlay")
     masks = attention_rollout(spark, data_dir, f"{out}/rollout")
-    images = _image_table(spark, data_dir, SIDE).filter(F.col("record_no") == 0).withColumn("file_id", id_from_tile_name("path"))
-    # Ids are counted on a projection without pixels; only the count table is joined back.
-    counts = images.groupBy("file_id").agg(F.count(F.lit(1)).alias("_n"))
-    images = images.join(counts, "file_id")
-    images.filter("_n > 1").select("path", "record_no", "file_id").write.mode("overwrite").parquet(f"{out}/rejects")
-    single = images.filter("_n = 1").select("file_id", "height", "width", "pixels")
+    # Ids are counted without composing any image.
+    first = _current(spark, data_dir, SIDE).filter("valid AND record_no = 0").select("path", "record_no", "file_id")
+    repeated = F.count(F.lit(1)).over(Window.partitionBy("file_id")) > 1
+    listed = write_parquet(first.withColumn("repeated", repeated), f"{out}/listed")
+    listed.filter("repeated").drop("repeated").write.mode("overwrite").parquet(f"{out}/rejects")
+    single = _image_table(spark, data_dir, SIDE).join(listed.filter("NOT repeated").select("path", "record_no", "file_id"), ["path", "record_no"])
+    single = single.select("file_id", "height", "width", "pixels")
     joined = masks.withColumn("file_id", file_stem("image_name")).join(single, "file_id")
     return I.overlay(joined)
