@@ -139,14 +139,38 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     raise RuntimeError(f"the estimates still change after {SAFETY_STEPS} steps")
 
 
+def _judging_groups(regular: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """For each language and source, the group that judges it, and all groups whose estimates its documents take part in.
+
+    Documents of a large source also count towards the estimates of their
+    language and of the whole corpus where a small source is judged by those.
+    """
+    length = F.percentile_approx(F.expr("word_chars / n_words"), 0.5)
+    by_lang = regular.groupBy("_lang").agg(F.count("*").alias("n_lang"), length.alias("lang_length"))
+    sizes = regular.groupBy("_lang", "_source").agg(F.count("*").alias("n")).join(by_lang, "_lang").crossJoin(regular.agg(length.alias("length")))
+    levels = [(F.to_json(F.array("_lang", "_source")), "lang_length"), (F.to_json(F.array("_lang")), "lang_length"), (F.lit("[]"), "length")]
+    groups = write_parquet(
+        sizes.select(
+            "_lang", "_source",
+            F.array(*(F.struct(name.alias("judged_with"), F.col(typical).alias("typical_length")) for name, typical in levels)).alias("levels"),
+            F.when(F.col("n") >= GROUP_ROWS, 0).when(F.col("n_lang") >= GROUP_ROWS, 1).otherwise(2).alias("level"),
+        ),
+        work_dir(regular.sparkSession, "quality-groups"),
+    )
+    judges = groups.select("_lang", "_source", F.expr("levels[level]").alias("by")).select("_lang", "_source", "by.*")
+    taking_part = groups.select("_lang", "_source", F.explode("levels").alias("by")).select("_lang", "_source", "by.*")
+    return judges, taking_part.join(judges.select("judged_with").distinct(), "judged_with", "left_semi")
+
+
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
     """Statistics and verdict for every row of ``docs``, in place of its text.
 
     ``base_failed`` marks documents with under 20 words or over 30 % repeated
     words; of the others, those far from the documents of their language and
-    source are rejected too (``kept`` is false). Null languages and sources
-    form groups like any other; an empty table gives no rows. Columns named
-    like the added ones are replaced.
+    source are rejected too (``kept`` is false). Sources with under 200 such
+    documents are held against all of their language, or else of the corpus.
+    Null languages and sources form groups like any other; an empty table gives
+    no rows. Columns named like the added ones are replaced.
     """
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "distance", "kept"]
     names = F.coalesce(F.col(lang), F.lit("")), F.coalesce(F.col(source), F.lit(""))
@@ -156,16 +180,10 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     )
     stats = write_parquet(counted, work_dir(docs.sparkSession, "quality-statistics"))
     regular = stats.where("NOT base_failed")
-    sizes = regular.groupBy("_lang", "_source").agg(F.count("*").alias("n"))
-    by_lang = regular.groupBy("_lang").agg(F.count("*").alias("n_lang"), F.percentile_approx(F.expr("word_chars / n_words"), 0.5).alias("typical_length"))
-    groups = sizes.join(by_lang, "_lang").select(
-        "_lang", "_source", "typical_length",
-        F.when(F.col("n") >= GROUP_ROWS, F.to_json(F.array("_lang", "_source")))
-        .when(F.col("n_lang") >= GROUP_ROWS, F.to_json(F.array("_lang"))).otherwise("[]").alias("judged_with"),
-    )
+    judges, members = _judging_groups(regular)
     features = {name: F.expr(expression) for name, (expression, _) in _FEATURES.items()}
-    rows = stats.join(groups, ["_lang", "_source"], "left")
-    estimates = robust_estimates(rows.where("NOT base_failed").select("judged_with", *(c.alias(n) for n, c in features.items())))
+    estimates = robust_estimates(regular.join(members, ["_lang", "_source"]).select("judged_with", *(c.alias(n) for n, c in features.items())))
+    rows = stats.join(judges, ["_lang", "_source"], "left")
     judged = _with_distance(rows.withColumns(features), estimates)
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     others = [c for c in grouped.columns if c not in (text, "_lang", "_source")]

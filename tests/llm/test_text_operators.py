@@ -137,6 +137,19 @@ def test_quality_statistics_and_outliers(spark, docs, empty, texts):
     assert quality.judge_quality(empty).count() == 0
 
 
+def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
+    rng = random.Random(8)
+    text = lambda: " ".join("".join(rng.choices("abcde", k=rng.randint(2, 8))) for _ in range(100))
+    junk = lambda: text().replace(" ", "### ")
+    large = [(text(), "en", "web") for _ in range(300)]
+    small = [(text(), "en", "forum"), (text(), "xx", "web"), (junk(), "en", "lone"), (junk(), "yy", "web")] + [(junk(), "en", "alike")] * 5
+    long_words = ("abcdefgh" * 5 + " ") * 7 + " ".join("abcdefgh" * 4 + letter for letter in "abcdefghijklmnopqrst")
+    small.append((long_words, "zz", "web"))
+    found = spark.createDataFrame([(i, *row) for i, row in enumerate(large + small)], SCHEMA)
+    judged = {r["doc_id"]: r["kept"] for r in quality.judge_quality(found).collect()}
+    assert [judged[i] for i in range(310)] == [True] * 302 + [False] * 8
+
+
 def test_benchmark_items_are_found_with_changed_words(spark, docs):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("bcdfglmnprst", k=6))
