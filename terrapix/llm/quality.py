@@ -32,13 +32,14 @@ TOLERANCE = 1e-3  # change of any log determinant at which the steps end
 SAFETY_STEPS = 100  # a fit that takes longer is an error
 
 # The statistics as transformed for the estimate, each with a spread that counts as normal in any group. Means over words
-# vary more in short texts and are drawn towards the group's median by as much.
+# vary more in short texts and are drawn towards the group's median by as much. Each statistic can reach the cutoff alone;
+# repeated words do so below MOST_REPEATED in texts of 125 words or more.
 _STEADY = "sqrt(least(n_words, 250) / 250)"
 _FEATURES = {
     "word_length": (f"{_STEADY} * (try_divide(word_chars, n_words) - typical_length)", 0.25),
     "symbols": ("ln(1 + 100 * try_divide(n_symbols, word_chars))", 0.25),
     "repeated_lines": ("ln(1 + n_dup_lines)", 0.5),
-    "repeated_words": (f"{_STEADY} * try_divide(n_repeat_words, n_words)", 0.05),
+    "repeated_words": (f"{_STEADY} * try_divide(n_repeat_words, n_words)", 0.03),
 }
 _N = len(_FEATURES)
 

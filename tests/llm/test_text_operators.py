@@ -150,6 +150,15 @@ def test_small_sources_are_judged_by_their_language_or_the_corpus(spark):
     assert [judged[i] for i in range(310)] == [True] * 302 + [False] * 8
 
 
+def test_repeated_words_alone_reject_a_document(spark):
+    rng = random.Random(9)
+    words = lambda n: ["".join(rng.choices("abcde", k=rng.randint(2, 8))) for _ in range(n)]
+    passage = words(42)
+    texts = [words(300) for _ in range(300)] + [words(100) + passage + words(50) + passage + words(66)]
+    judged = {r["doc_id"]: r for r in quality.judge_quality(spark.createDataFrame(rows([" ".join(t) for t in texts]), SCHEMA)).collect()}
+    assert not judged[300]["base_failed"] and [judged[i]["kept"] for i in range(301)] == [True] * 300 + [False]
+
+
 def test_benchmark_items_are_found_with_changed_words(spark, docs):
     rng = random.Random(6)
     word = lambda: "".join(rng.choices("bcdfglmnprst", k=6))
