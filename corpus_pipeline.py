@@ -34,16 +34,23 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the least id of each group of near duplicates."""
-    groups = near_duplicates(docs)
-    kept = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """The document with the least id of each group of near duplicates.
+
+    Rows are told apart by a number of their own, as ids may repeat or be null.
+    A null id comes after all others, and of equal ids the first row stays.
+    """
+    numbered = write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), work_dir(spark, "numbered-documents"))
+    groups = near_duplicates(numbered, "_row").join(numbered.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return numbered.join(kept, "_row", "left_semi").drop("_row")
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any benchmark item."""
-    overlaps = benchmark_overlaps(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
-    return docs.join(overlaps.select("doc_id").distinct(), "doc_id", "left_anti")
+    """Documents without any benchmark item; they are told apart by their text, as ids may repeat or be null."""
+    hashed = docs.withColumn("_text", F.xxhash64("text"))
+    overlaps = benchmark_overlaps(hashed, spark.read.parquet(table_path(sf_dir, "benchmark")), key="_text")
+    return hashed.join(overlaps.select("_text").distinct(), "_text", "left_anti").drop("_text")
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -12,7 +12,9 @@ from collections import Counter
 import numpy as np
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from terrapix.llm import bpe, decontamination, language, quality, secrets, sharding, simhash, token_files
 from terrapix.llm.pretokens import SPLIT_PATTERN
 
@@ -185,6 +187,20 @@ def test_languages_of_held_out_texts(spark):
         assert row["lang_pred"] == row["wanted"] and 0 <= row["score"] <= 1 and row["accepted"] == (row["wanted"] != "und")
 
 
+def test_cleaning_keeps_documents_whose_ids_repeat_or_are_missing(spark, tmp_path):
+    rng = random.Random(11)
+    word = lambda: "".join(rng.choices("bcdfglmnprst", k=6))
+    first, second, third, fourth, item = (" ".join(word() for _ in range(60)) for _ in range(5))
+    texts = [(7, first), (7, second), (8, first), (None, third), (None, fourth), (None, second), (7, item), (None, item + " " + word())]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    kept = corpus_pipeline.keep_one_of_each(spark, docs.where(~F.col("text").startswith(item)), str(tmp_path))
+    wanted = sorted([(7, first), (7, second), (None, third), (None, fourth)], key=str)
+    assert sorted(map(tuple, kept.collect()), key=str) == wanted
+    clean = corpus_pipeline.drop_benchmark_items(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, clean.collect()), key=str) == sorted(texts[:6], key=str)
+
+
 def test_shards_are_even_and_few_documents_move(spark, empty):
     docs = spark.range(1000).selectExpr("id AS doc_id", "'x' AS shard")
     eight, nine = ({r["doc_id"]: r for r in sharding.assign_shards(docs, n).collect()} for n in (8, 9))
