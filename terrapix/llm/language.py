@@ -24,6 +24,7 @@ DICTIONARY_BYTES = 110_000
 BLOCK_BYTES = 8_000  # compressed separately, so that long texts don't become their own dictionary
 LEVEL = 6  # the fastest that indexes every position of a dictionary
 LEAST_SCORE = 0.75
+FULL_WEIGHT = 130  # compressed bytes up to which each byte saved counts in full; larger texts are judged by the share saved
 UNDETERMINED = "und"
 
 
@@ -58,21 +59,28 @@ class LanguageModel:
             )
 
     def predict(self, text: str | None) -> tuple[str, float]:
-        """The language and a score from 0 to 1; each byte saved against another language doubles the odds."""
+        """The language and a score from 0 to 1.
+
+        Each byte saved against another language doubles the odds, or in long
+        texts each FULL_WEIGHT-th of the compressed size: chance differences
+        between languages grow with the text, so a few bytes say nothing there.
+        """
         if not text or not self.compressors or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0
         data = text.lower().encode()
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]
         sizes = {name: sum(len(c.compress(b)) for b in blocks) for name, c in self.compressors.items()}
         best = min(sizes, key=sizes.get)  # the first in the alphabet on a tie
-        return best, 1 / sum(2.0 ** max(sizes[best] - size, -1000) for size in sizes.values())
+        weight = min(1, FULL_WEIGHT / sizes[best])
+        return best, 1 / sum(2.0 ** max(weight * (sizes[best] - size), -1000) for size in sizes.values())
 
 
 def identify_languages(docs: DataFrame, dictionaries: dict[str, bytes], text: str = "text") -> DataFrame:
     """All rows and columns of ``docs`` with ``lang_pred``, ``score`` and ``accepted``.
 
-    A text is rejected when the margin over the next language is narrow (two
-    bytes or more are needed); it still names the best language. Texts that
+    A text is rejected when the margin over the other languages is narrow (two
+    bytes or more are needed, and over one percent of the compressed size); it
+    still names the best language. Texts that
     are null or have no letter get ``und``, score 0, and are rejected. The three
     columns replace any of the same names.
     """

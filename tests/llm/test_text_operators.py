@@ -187,6 +187,19 @@ def test_languages_of_held_out_texts(spark):
         assert row["lang_pred"] == row["wanted"] and 0 <= row["score"] <= 1 and row["accepted"] == (row["wanted"] != "und")
 
 
+def test_long_texts_of_no_learned_language_are_rejected():
+    rng = random.Random(10)
+    parts = {"aa": "ba ke lo mi nu ra".split(), "bb": "sch ung ein ver lich keit".split()}
+    text = lambda lang, n: " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(n))
+    model = language.LanguageModel({lang: text(lang, 8000).encode() for lang in parts})
+    for length in (5_000, 50_000):
+        scores = [model.predict("".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=length)))[1] for _ in range(20)]
+        assert max(scores) < language.LEAST_SCORE
+        for lang in parts:
+            found, score = model.predict(text(lang, length // 8))
+            assert found == lang and score >= language.LEAST_SCORE
+
+
 def test_cleaning_keeps_documents_whose_ids_repeat_or_are_missing(spark, tmp_path):
     rng = random.Random(11)
     word = lambda: "".join(rng.choices("bcdfglmnprst", k=6))
