@@ -27,7 +27,7 @@ LETTERS = r"[A-Za-zÀ-ÿ]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SAMPLE_WORDS = 200_000  # that shape the cells
 CELL_WORDS = 20_000  # that a cell should have
-LEAF_WORDS = 16
+LEAF_WORDS = 64
 PAIRS_AT_ONCE = 1 << 16
 
 
@@ -63,12 +63,17 @@ def near_pairs(short: np.ndarray, long: np.ndarray) -> Iterator[tuple[np.ndarray
     queries, points = letter_counts(short), letter_counts(long)
     tree = CountTree(points, LEAF_WORDS)
     members = dict(tree.within(points, 0, 0))
+    # One edit raises at most one count and lowers one, so the squared distance is as small as the plain one. It
+    # follows from products, which these numbers hold exactly.
+    exact = np.float32 if long.shape[1] < 2048 else np.float64
+    left_counts, right_counts = queries.astype(exact), points.astype(exact)
+    left_squares, right_squares = (left_counts**2).sum(axis=1), (right_counts**2).sum(axis=1)
     for leaf, rows in tree.within(queries, 1, 1 - inserted):
         inside = members[leaf]
         step = max(1, PAIRS_AT_ONCE // len(inside))
         for at in range(0, len(rows), step):
             some = rows[at : at + step]
-            apart = np.abs(queries[some, None] - points[inside]).sum(axis=2)
+            apart = left_squares[some, None] + right_squares[inside] - 2 * (left_counts[some] @ right_counts[inside].T)
             left, right = np.nonzero(apart <= 2 - inserted)
             left, right = some[left], inside[right]
             near = _one_edit(short[left], long[right])
