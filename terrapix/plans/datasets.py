@@ -171,7 +171,7 @@ def attach_features(spark: SparkSession, data_dir: str, model: str = "vit_b16",
     embeddings = read_table(spark, data_dir, "image_embeddings").filter(F.col("model") == model)
     clusters = embeddings.select(file_stem("image_name").alias("cluster_id")).distinct()
     packed = pack_features(read_table(spark, data_dir, "cluster_features"), keep=())
-    matched = J.unique_features(packed, clusters)
+    matched = write_parquet(J.unique_features(packed, clusters), f"{out}/matched")
     J.exclude_ids(clusters, matched.select("cluster_id")).write.mode("overwrite").parquet(f"{out}/missing")
     return matched
 
