@@ -21,7 +21,8 @@ def add_running_totals(df: DataFrame, order: Sequence[Column], totals: Mapping[s
     """
     spark = df.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = {f"_key{i}": column for i, column in enumerate(order)}
+    # Rows that tie are told apart by where they were read, or they would all fall into one range.
+    keys = {f"_key{i}": column for i, column in enumerate([*order, F.monotonically_increasing_id()])}
     ranged = df.withColumns({**{f"_value_{n}": c.cast("long") for n, c in totals.items()}, **keys})
     ranged = ranged.repartitionByRange(parts, *keys).withColumn("_range", F.spark_partition_id())
     ranged = ranged.sortWithinPartitions(*keys).withColumn("_row", F.monotonically_increasing_id())

@@ -57,13 +57,19 @@ class PretokenChunk:
         numbers[len(whole) :] = np.fromiter(map(self._after_space.__getitem__, pieces), np.int32, len(pieces))
         self._texts.append(numbers)
 
+    def pieces(self) -> tuple[list[str], list[np.ndarray]]:
+        """The distinct pieces that texts were cut into, and for each text the positions of its pieces in that list."""
+        spaced = [piece if piece[0] == "\n" else " " + piece for piece in self._after_space]
+        return spaced + list(self._whole), [np.where(text < 0, len(spaced) - 1 - text, text) for text in self._texts]
+
     def split(self) -> tuple[list[str], list[np.ndarray]]:
         """The distinct pre-tokens, and for each text the positions of its pre-tokens in that list.
 
         The list is the same with and without positions.
         """
+        pieces, texts = self.pieces()
         # These begin with white space and end without, so they can be split in one go.
-        joined = [piece if piece[0] == "\n" else " " + piece for piece in self._after_space]
+        joined = pieces[: len(self._after_space)]
         found = _split.findall("".join(joined))
         ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
         last = np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))), "right")
@@ -73,5 +79,4 @@ class PretokenChunk:
         number = _Numbers()
         numbers = np.fromiter(map(number.__getitem__, found), np.uint32, len(found))
         by_piece = Ragged(numbers, np.append(np.diff(last, prepend=0), np.array([len(parts) for parts in others], np.int64)))
-        texts = (np.where(text < 0, len(joined) - 1 - text, text) for text in self._texts)
         return list(number), [by_piece.take(text)[0] for text in texts]

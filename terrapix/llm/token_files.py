@@ -34,7 +34,8 @@ LENGTH = 2048
 SEQUENCES = 256
 END_ID = 0
 CHUNK_CHARS = 8_000_000
-KNOWN_WORDS = 1_000_000  # that a worker remembers before it starts afresh
+KNOWN_PIECES = 1_500_000  # that a worker remembers before it starts afresh
+PIECES_AT_ONCE = 20_000
 
 _SCHEMA = pa.schema(
     [
@@ -43,12 +44,17 @@ _SCHEMA = pa.schema(
         ("documents", pa.list_(pa.struct([("key", pa.int64()), ("end", pa.int32())]))),
     ]
 )
-_known: dict[str, bytes] = {}  # ids of words met by this worker, for the tokenizer in _known_by
+_known: dict[str, bytes] = {}  # ids of pieces met by this worker, for the tokenizer in _known_by
 _known_by: list[str] = []
 
 
+def _joinable(piece: str) -> bool:
+    """True if the piece can stand behind another one without changing how either is split."""
+    return piece[0] in " \n" and not piece[-1].isspace()
+
+
 def _encoder(definition: str):
-    """A function from distinct words to the bytes of their ids."""
+    """A function from the distinct pieces of texts to the bytes of their ids."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -60,16 +66,28 @@ def _encoder(definition: str):
         _known.clear()
         _known_by[:] = [definition]
 
-    def encode(words: list[str]) -> list[bytes]:
-        new = [w for w in words if w not in _known]
-        if len(_known) + len(new) > KNOWN_WORDS:
+    def encode_joined(pieces: list[str]) -> None:
+        """One call for many pieces; where each token begins tells which piece it belongs to."""
+        found = tokenizer.encode("".join(pieces), add_special_tokens=False)
+        ids = np.array(found.ids, np.uint16)
+        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
+        ends = np.searchsorted(starts, np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))) * ids.itemsize
+        data, ends = ids.tobytes(), ends.tolist()
+        for piece, first, end in zip(pieces, [0, *ends], ends):
+            _known[piece] = data[first:end]
+
+    def encode(pieces: list[str]) -> list[bytes]:
+        new = [p for p in pieces if p not in _known]
+        if len(_known) + len(new) > KNOWN_PIECES:
             _known.clear()
-            new = words
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                _known[word] = np.array(found.ids, np.uint16).tobytes()
-        return [_known[w] for w in words]
+            new = pieces
+        joined = [p for p in new if _joinable(p)]
+        for at in range(0, len(joined), PIECES_AT_ONCE):
+            encode_joined(joined[at : at + PIECES_AT_ONCE])
+        for piece in new:
+            if not _joinable(piece):
+                _known[piece] = np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint16).tobytes()
+        return [_known[p] for p in pieces]
 
     return encode
 
@@ -124,8 +142,8 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: st
     Columns: ``file``, ``part`` (its place in the order), ``n_tokens`` and
     ``start`` (tokens of all files before it). Null texts have only the end
     token. Only the returned files belong to the result: a task that was run
-    twice leaves another file, which nothing refers to. Keys must not be null;
-    repeated keys stay as they are, next to each other.
+    twice leaves another file, which nothing refers to. Null keys come first and
+    stay null; rows that share a key are next to each other.
     """
     spark = docs.sparkSession
     with open(tokenizer_path, encoding="utf-8") as source:
@@ -137,10 +155,10 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: st
         chunk, keys, writer, sink = PretokenChunk(), [], None, None
 
         def flush() -> int:
-            words, texts = chunk.split()
-            by_word = Ragged.from_bytes([*encode(words), np.array([END_ID], np.uint16).tobytes()], np.uint16)
-            numbers = [n for t in texts for n in (t, [len(words)])]
-            ids, ends = by_word.take(np.concatenate(numbers).astype(np.int64))
+            pieces, texts = chunk.pieces()
+            by_piece = Ragged.from_bytes([*encode(pieces), np.array([END_ID], np.uint16).tobytes()], np.uint16)
+            numbers = [n for t in texts for n in (t, [len(pieces)])]
+            ids, ends = by_piece.take(np.concatenate(numbers).astype(np.int64))
             writer.add(keys, ids, ends[np.cumsum([len(t) + 1 for t in texts])])
             return len(ids)
 
@@ -163,8 +181,9 @@ def write_token_files(docs: DataFrame, tokenizer_path: str, folder: str, key: st
             yield pa.RecordBatch.from_pydict({"file": [f"{folder}/{name}"], "part": pa.array([part], pa.int32()), "n_tokens": [total]})
 
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
-    ordered = ordered.repartitionByRange(parts, "key").sortWithinPartitions("key")
+    # Rows that share a key are told apart by where they were read, or they would all fall into one range.
+    ordered = docs.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"), F.monotonically_increasing_id().alias("read"))
+    ordered = ordered.repartitionByRange(parts, "key", "read").sortWithinPartitions("key", "read").drop("read")
     files = write_parquet(map_in_arrow(ordered, write, "file string, part int, n_tokens long"), f"{folder}-files")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # one row per file
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))

@@ -73,6 +73,14 @@ def test_token_files_hold_every_document_in_order(docs, empty, texts, tmp_path):
     assert token_files.read_documents(token_files.write_token_files(empty, path, str(tmp_path / "none"))).count() == 0
 
 
+def test_token_files_take_null_and_repeated_keys(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = spark.createDataFrame([(None, "a b"), (3, "x"), (3, "x y"), (None, None), (1, " ")], "doc_id long, text string")
+    found = token_files.read_documents(token_files.write_token_files(docs, path, str(tmp_path / "tokens"))).collect()
+    assert sorted(((r["key"] or 0), r["n_tokens"]) for r in found) == [(0, 1), (0, 3), (1, 2), (3, 2), (3, 3)]
+    assert [r["key"] for r in sorted(found, key=lambda r: r["start"])] == [None, None, 1, 3, 3]
+
+
 def test_secrets_equal_regular_expressions():
     patterns = {
         "assign": r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{8,}|[A-Za-z0-9+/_.=-]+)""",
