@@ -65,21 +65,30 @@ def read_window(window: str) -> list[tuple[str, str]]:
     return [(unescape(role), unescape(text)) for mark, role, text in _turn.findall(window) if mark == "turn"]
 
 
-def _format(history: int):
+def _context(turns: list[dict], system: dict | None, new: list[dict], budget: int, history: int) -> list[dict]:
+    """The system turn and the last earlier turns, as far as the new turns leave room for them."""
+    first, free, context = new[0]["start"], budget - sum(t["tokens"] for t in new), []
+    repeated = [{"role": "system", "text": system["text"]}] if system and first > 0 and system["tokens"] <= free else []
+    free = min(history, free - (system["tokens"] if repeated else 0))
+    for turn in reversed([t for t in turns if t["start"] < first and not (system and t["start"] == 0)]):
+        free -= turn["tokens"]
+        if free < 0:
+            break
+        context.insert(0, turn)
+    return repeated + context
+
+
+def _format(budget: int, history: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for group in batch.to_pylist():
-                turns, system = group["turns"], group["system"]
                 windows: dict[int, list[dict]] = {}
-                for turn in turns:
+                for turn in group["turns"]:
                     if not turn["earlier"]:
                         windows.setdefault(turn["late"], []).append(turn)
                 for late, new in sorted(windows.items()):
-                    first = new[0]["start"]
-                    context = [t for t in turns if first - history <= t["start"] < first and not (system and t["start"] == 0)]
-                    if system and first > 0:
-                        context.insert(0, {"role": "system", "text": system["text"]})
+                    context = _context(group["turns"], group["system"], new, budget, history)
                     rows.append((group["conversation"], 2 * group["cell"] + late, *format_window(context, new)))
             columns = list(zip(*rows)) if rows else [()] * 4
             spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
@@ -95,8 +104,9 @@ def chat_windows(turns: DataFrame, rank_path: str, budget: int = BUDGET, history
 
     Returns ``conv_id``, ``window`` (ascending in the order of turns),
     ``formatted`` and ``loss`` (spans of ``formatted`` that are trained on).
-    Every turn is new in exactly one window and never cut: one longer than the
-    budget has a window of its own. Turns go by number, unnumbered ones last;
+    Every turn is new in exactly one window and never cut. No window has more
+    tokens than the budget, unless a single turn does. Turns without a
+    conversation form one of their own. Turns go by number, unnumbered ones last;
     those with equal numbers go by role and text. Null roles and texts count as
     empty; other columns are ignored. A system turn counts as one only at the
     beginning of a conversation.
@@ -123,23 +133,30 @@ def chat_windows(turns: DataFrame, rank_path: str, budget: int = BUDGET, history
     conversations = summed.groupBy("conversation").agg(F.min(opening).alias("opening"))
     system = F.when(F.col("opening.role") == "system", F.struct("opening.text", "opening.tokens"))
     # A long system turn leaves a quarter of the budget to new turns.
+    history = min(history, budget // 4)
     room = F.greatest(F.lit(budget - history) - F.coalesce(system["tokens"], F.lit(0)), F.lit(budget // 4))
+    opened = conversations.select(F.col("conversation").alias("of"), F.col("opening.before").alias("origin"), system.alias("system"), room.alias("room"))
     placed = (
-        summed.join(conversations.select("conversation", F.col("opening.before").alias("origin"), system.alias("system"), room.alias("room")), "conversation")
+        summed.join(opened, F.col("conversation").eqNullSafe(F.col("of"))).drop("of")
         .withColumn("start", F.col("before") - F.col("origin"))
         .withColumn("cell", F.expr("start div room"))
-        .withColumn("late", F.expr("int(start + tokens > (cell + 1) * room)"))
+        .withColumn("until", (F.col("cell") + 1) * F.col("room"))
+        # A turn that crosses into the next cell begins its window, if what lies before it fits in place of history.
+        .withColumn("crosses", F.expr("start + tokens > until"))
+        .withColumn("begins", F.expr(f"crosses AND until - start <= {history} AND start + tokens <= until + room"))
+        .withColumn("late", F.expr("int(crosses AND NOT begins)"))
+        .withColumn("cell", F.expr("cell + int(begins)"))
     )
     # The next cell repeats what ends the one before it.
-    history = min(history, budget // 4)
-    cells = placed.withColumn(
-        "into", F.explode(F.when(F.col("start") >= (F.col("cell") + 1) * F.col("room") - history, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))
-    ).groupBy("conversation", (F.col("cell") + F.col("into")).alias("cell")).agg(
-        F.sort_array(F.collect_list(F.struct("start", (F.col("into") == 1).alias("earlier"), "late", "role", "text"))).alias("turns"),
+    near_end = F.col("begins") | (F.col("start") >= F.col("until") - 2 * history)
+    cells = placed.withColumn("into", F.explode(F.when(near_end, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0))))).groupBy(
+        "conversation", (F.col("cell") + F.col("into")).alias("cell")
+    ).agg(
+        F.sort_array(F.collect_list(F.struct("start", (F.col("into") == 1).alias("earlier"), "late", "role", "text", "tokens"))).alias("turns"),
         F.first("system").alias("system"),
     )
     windows = map_in_arrow(
-        cells.select("conversation", "cell", "turns", "system"), _format(history),
+        cells.select("conversation", "cell", "turns", "system"), _format(budget, history),
         "conversation long, window long, formatted string, loss array<struct<start long, end long>>",
     )
     return windows.withColumnRenamed("conversation", "conv_id")

@@ -2,7 +2,8 @@
 
 Spaced seeds hash six words out of eight in a row and leave out the others, so
 a changed word only spoils the seeds that use it. The two masks are chosen so
-that any two changed words in a row of 13 leave at least one seed whole.
+that any two changed words in a row of 13 leave at least one seed whole. Shorter
+items have shorter seeds, which their allowed changes can't all spoil.
 
 A filter of fixed size made from the benchmark's seeds drops nearly all of the
 documents' seeds where they are computed; the rest are joined. Each hit aligns
@@ -21,16 +22,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from terrapix.operators.arrow import map_in_arrow
-from terrapix.session import table_path
-
-MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 6, 7))
+from terrapix.session import table_path, work_dir
+from terrapix.sources.io import write_parquet
+
+# Places that a seed hashes, and the lengths of the items that it serves.
+MASKS = (
+    ((0, 1, 2, 4, 6, 7), 13, None),
+    ((0, 1, 4, 5, 6, 7), 13, None),
+    ((0, 1, 2), 10, 12),
+    ((0, 1, 2, 3), 8, 9),
+    ((0, 1, 2, 3, 4), 5, 7),
+)
 SPAN = 8
+BROADCAST_WORDS = 20_000_000  # of all items together, up to which they go to every task
 WINDOW = 13  # words in a row that are compared
 SIMILARITY = 0.8  # of them that must agree
 FILTER_BITS = 26  # the filter has 2**26 bits (8 MB)
 
 _word = re.compile(r"[^\W_]+")
-_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 | 1 for i in range(len(MASKS[0]))], np.uint64)
+_FACTORS = np.array([0x9E3779B97F4A7C15 * (2 * i + 1) % 2**64 | 1 for i in range(SPAN)], np.uint64)
 
 
 class _WordHashes(dict):
@@ -44,37 +54,38 @@ def _hashes(text: str | None, known: _WordHashes) -> np.ndarray:
     return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
 
 
-def _seeds(words: np.ndarray) -> np.ndarray:
-    """One row of seeds per mask, one column per position in the text."""
-    n = len(words) - SPAN + 1
-    seeds = np.zeros((len(MASKS), max(n, 0)), np.uint64)
-    for row, mask in zip(seeds, MASKS):
-        for factor, skip in zip(_FACTORS, mask):
-            row += words[skip : skip + n] * factor if n > 0 else 0
-            row ^= row >> np.uint64(29)
-    return seeds + np.arange(len(MASKS), dtype=np.uint64)[:, None]
+def _seeds(words: np.ndarray, number: int) -> np.ndarray:
+    """The seeds of mask ``number``, one for each place in the text where it fits."""
+    mask = MASKS[number][0]
+    n = max(0, len(words) - mask[-1])
+    seeds = np.zeros(n, np.uint64)
+    for factor, skip in zip(_FACTORS, mask):
+        seeds += words[skip : skip + n] * factor
+        seeds ^= seeds >> np.uint64(29)
+    return seeds + np.uint64(number)
 
 
-def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     known = _WordHashes()
     for batch in batches:
-        for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            words = _hashes(text, known)
-            seeds = _seeds(words)
-            at = np.tile(np.arange(seeds.shape[1], dtype=np.int32), len(MASKS))
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([key] * len(at), pa.int64()),
-                    pa.array([words.tobytes()] * len(at), pa.binary()),
-                    pa.array(at),
-                    pa.array(seeds.ravel().view(np.int64)),
-                ],
-                ["item", "item_words", "item_at", "seed"],
-            )
-
-
-def _document_seeds(bits):
-    """Stretches of a document around seeds that pass the filter, with those seeds."""
+        words = [_hashes(text.as_py(), known).tobytes() for text in batch.column(1)]
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.binary())], ["item", "item_words"])
+
+
+def _item_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            words = np.frombuffer(data.as_buffer(), np.uint64)
+            for number, (_, least, most) in enumerate(MASKS):
+                if least <= len(words) <= (most or len(words)):
+                    seeds = _seeds(words, number)
+                    columns = [pa.array([key] * len(seeds), pa.int64()), pa.array(np.full(len(seeds), number, np.int32))]
+                    columns += [pa.array(np.arange(len(seeds), dtype=np.int32)), pa.array(seeds.view(np.int64))]
+                    yield pa.RecordBatch.from_arrays(columns, ["item", "mask", "item_at", "seed"])
+
+
+def _document_seeds(bits, masks: list[int]):
+    """Stretches of a document around seeds of the given masks that pass the filter, with those seeds."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         filled = np.frombuffer(bits.value, np.uint64)
@@ -84,17 +95,21 @@ def _document_seeds(bits):
             rows: list[tuple] = []
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 words = _hashes(text.as_py(), known)
-                seeds = _seeds(words)
-                place = seeds >> shift
-                mask_no, at = np.nonzero(filled[place >> np.uint64(6)] >> (place & low) & np.uint64(1))
+                passed = []
+                for number in masks:
+                    seeds = _seeds(words, number)
+                    place = seeds >> shift
+                    at = np.flatnonzero(filled[place >> np.uint64(6)] >> (place & low) & np.uint64(1))
+                    passed.append((at, seeds[at]))
+                at, seeds = (np.concatenate(part) for part in zip(*passed))
                 if not len(at):
                     continue
                 order = np.argsort(at, kind="stable")
-                mask_no, at = mask_no[order], at[order]
+                at, seeds = at[order], seeds[order].view(np.int64)
                 for part in np.split(np.arange(len(at)), np.flatnonzero(np.diff(at) > WINDOW) + 1):
                     first = max(0, at[part[0]] - WINDOW)
                     stretch = words[first : at[part[-1]] + SPAN + WINDOW]
-                    hits = [{"at": int(at[i]), "seed": int(seeds[mask_no[i], at[i]].view(np.int64))} for i in part]
+                    hits = [{"at": int(at[i]), "seed": int(seeds[i])} for i in part]
                     rows.append((key, int(first), stretch.tobytes(), hits))
             columns = list(zip(*rows)) if rows else [()] * 4
             hit = pa.list_(pa.struct([("at", pa.int32()), ("seed", pa.int64())]))
@@ -131,13 +146,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     One row per document and item: ``first_word`` and ``end_word`` (positions
     in the document, the end exclusive) and ``equal_words``. Words are runs of
     letters and digits, compared in lower case. A document contains an item if
-    13 words in a row agree in at least 80% of places; shorter items must
-    agree as a whole. Items of under eight words are too common in ordinary
-    language and never match. Null texts and empty tables give no rows.
+    13 words in a row agree in at least 80% of places, or all words of a shorter
+    item do. An item of five to seven words is surely found only if five in a
+    row agree, and those of under five are too common in ordinary language and
+    never match. Null texts and empty tables give no rows.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.col(item).cast("long"), F.col(text)).distinct()
-    seeds = map_in_arrow(items, _item_seeds, "item long, item_words binary, item_at int, seed long")
+    items = write_parquet(map_in_arrow(items, _item_words, "item long, item_words binary"), work_dir(spark, "benchmark-words"))
+    seeds = write_parquet(map_in_arrow(items, _item_seeds, "item long, mask int, item_at int, seed long"), work_dir(spark, "benchmark-seeds"))
+    masks = sorted(row["mask"] for row in seeds.select("mask").distinct().collect())
+    if not masks:
+        return docs.select(F.col(key), *(F.lit(0).cast("long").alias(c) for c in (item, "first_word", "end_word", "equal_words"))).limit(0)
     place = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
     blocks = (
         seeds.select(F.shiftright(place, 6).cast("int").alias("block"), F.expr(f"shiftleft(1L, CAST(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 AS INT))").alias("bit"))
@@ -147,15 +167,17 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
     filled[blocks["block"].to_numpy()] = blocks["bits"].to_numpy()
     stretches = map_in_arrow(
         docs.select(F.col(key).cast("long"), F.col(text)),
-        _document_seeds(spark.sparkContext.broadcast(filled.tobytes())),
+        _document_seeds(spark.sparkContext.broadcast(filled.tobytes()), masks),
         "key long, first int, words binary, hits array<struct<at int, seed long>>",
     )
     hits = stretches.select("key", "first", "words", F.explode("hits").alias("hit")).select("key", "first", "words", "hit.*")
     aligned = (
         hits.join(seeds, "seed")
         .groupBy("key", "first", "item", (F.col("at") - F.col("item_at")).alias("diagonal"))
-        .agg(F.first("words").alias("words"), F.first("item_words").alias("item_words"))
+        .agg(F.first("words").alias("words"))
     )
+    small = (items.agg(F.sum(F.octet_length("item_words"))).first()[0] or 0) <= 8 * BROADCAST_WORDS
+    aligned = aligned.join(F.broadcast(items) if small else items, "item")
     overlaps = map_in_arrow(aligned, _overlaps, "key long, item long, first_word long, end_word long, equal_words long")
     best = overlaps.groupBy("key", "item").agg(F.max(F.struct("equal_words", "first_word", "end_word")).alias("best"))
     return best.select(F.col("key").alias(key), F.col("item").alias(item), "best.first_word", "best.end_word", "best.equal_words")

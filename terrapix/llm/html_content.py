@@ -36,10 +36,12 @@ _BLOCKS = frozenset(
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split()
 )
 _SPACES = frozenset("br td th option img input".split())  # only part words
-_UNSEEN = frozenset("script style noscript template textarea title svg math iframe object select button head audio video canvas".split())
+_UNSEEN = frozenset("script style noscript template textarea title svg math iframe object select button audio video canvas".split())
+_RAW = frozenset("script style noscript textarea title iframe".split())  # hold text up to their own end tag
 _EMPTY = frozenset("hr".split())
-_token = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.DOTALL)
-_attribute = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_token = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([A-Za-z][^\s/>]*)((?>=\s*(?:"[^"]*"|'[^']*'|[^\s>"'][^\s>]*)|[^>])*+)>|<[!?/][^>]*>""", re.DOTALL)
+_attribute = re.compile(r"""([\w-]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>][^\s>]*))""")
+_block_start = re.compile(rf"<(?:{'|'.join(sorted(_BLOCKS))})\b", re.IGNORECASE)
 _name_word = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
@@ -56,6 +58,18 @@ class Node:
     stops: int = 0
 
 
+def _after_unseen(source: str, at: int, tag: str) -> int:
+    """Where the page goes on after the element ``tag`` that begins before ``at``.
+
+    One that lacks its end tag ends at the next block.
+    """
+    found = re.compile(rf"<(/{'' if tag in _RAW else '?'}){tag}\b[^>]*>", re.IGNORECASE).search(source, at)
+    if found and found[1]:
+        return found.end()
+    block = None if tag in _RAW else _block_start.search(source, at)
+    return block.start() if block else len(source)
+
+
 def parse_page(source: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """The block elements of a page, parents first, and its texts in page order with their node.
 
@@ -89,8 +103,7 @@ def parse_page(source: str) -> tuple[list[Node], list[tuple[int, str]]]:
         closing, tag = found[1], found[2].lower()
         if tag in _UNSEEN:
             if not closing and not found[3].endswith("/"):
-                end = re.compile(rf"</{tag}\b[^>]*>" + ("|(?=<body)" if tag == "head" else ""), re.IGNORECASE).search(source, at)
-                at = end.end() if end else len(source)
+                at = _after_unseen(source, at, tag)
         elif tag == "a":
             in_link = not closing
         elif tag in _SPACES:

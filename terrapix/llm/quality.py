@@ -14,6 +14,7 @@ is kept, and each step aggregates them by group before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import add
 
@@ -30,6 +31,7 @@ GROUP_ROWS = 200  # smaller groups are judged by their language, or else by the
 CUTOFF = 50.0  # squared distance; regular texts have long tails, so this is well above the usual quantiles
 TOLERANCE = 1e-3  # change of any log determinant at which the steps end
 SAFETY_STEPS = 100  # a fit that takes longer is an error
+BROADCAST_GROUPS = 100_000  # whose figures go to every task, so that large groups needn't be gathered
 
 # The statistics as transformed for the estimate, each with a spread that counts as normal in any group. Means over words
 # vary more in short texts and are drawn towards the group's median by as much. Each statistic can reach the cutoff alone;
@@ -66,14 +68,15 @@ def text_statistics(docs: DataFrame, text: str = "text") -> DataFrame:
     in windows of eight words that occur more than once.
     """
     lines = rf"filter(split(text, '\n'), l -> l RLIKE {_VISIBLE})"
-    kept = [c for c in docs.columns if c != text]
+    others = [c for c in docs.columns if c != text]
+    kept = [F.struct(*others).alias("kept")] if others else []  # out of the way of the columns added here
     return (
-        docs.withColumn("text", F.coalesce(F.col(text), F.lit("")))
+        docs.select(*kept, F.coalesce(F.col(text), F.lit("")).alias("text"))
         .withColumn("words", F.expr(_WORDS))
         .withColumn("windows", F.expr(_WINDOWS))
         .withColumn("lines", F.expr(lines))
         .select(
-            *kept,
+            *(["kept.*"] if others else []),
             F.size("words").cast("long").alias("n_words"),
             F.expr(f"CAST(length(translate(text, {_SPACES}, '')) AS LONG)").alias("word_chars"),
             F.expr("CAST(length(text) - length(translate(text, '#*$%&|<>', '')) AS LONG)").alias("n_symbols"),
@@ -98,6 +101,12 @@ def _whitening(covariance: list[list[Column]]) -> tuple[list[list[Column]], Colu
     return inverse, 2 * reduce(add, (F.log(lower[i][i]) for i in range(_N)))
 
 
+def _with_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str] = ("judged_with",), how: str = "inner") -> DataFrame:
+    """Join the figures of groups to their rows, which stay where they are unless there are very many groups."""
+    stored = write_parquet(figures, work_dir(rows.sparkSession, "quality-figures"))
+    return rows.join(F.broadcast(stored) if stored.count() <= BROADCAST_GROUPS else stored, list(keys), how)
+
+
 def _estimate(rows: DataFrame) -> DataFrame:
     """Centre and whitening of each group of ``rows``."""
     names, spreads = list(_FEATURES), [spread for _, spread in _FEATURES.values()]
@@ -116,7 +125,7 @@ def _estimate(rows: DataFrame) -> DataFrame:
 def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     off = [F.col(n) - F.col(f"centre_{i}") for i, n in enumerate(_FEATURES)]
     squares = (reduce(add, (F.col(f"white_{i}{j}") * off[j] for j in range(i + 1))) ** 2 for i in range(_N))
-    joined = rows.join(estimates, "judged_with", "left").withColumn("distance", reduce(add, squares))
+    joined = _with_figures(rows, estimates, how="left").withColumn("distance", reduce(add, squares))
     return joined.select(*rows.columns, "distance")
 
 
@@ -125,11 +134,11 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     medians = rows.groupBy("judged_with").agg(*(F.percentile_approx(n, 0.5).alias(f"m_{n}") for n in _FEATURES))
     start = reduce(add, (((F.col(n) - F.col(f"m_{n}")) / spread) ** 2 for n, (_, spread) in _FEATURES.items()))
-    measured = rows.join(medians, "judged_with").withColumn("distance", start).select(*rows.columns, "distance")
+    measured = _with_figures(rows, medians).withColumn("distance", start).select(*rows.columns, "distance")
     last = None
     for _ in range(SAFETY_STEPS):
         nearest = measured.groupBy("judged_with").agg(F.percentile_approx("distance", SUBSET, 1000).alias("limit"))
-        subset = measured.join(nearest, "judged_with").where("distance <= limit")
+        subset = _with_figures(measured, nearest).where("distance <= limit")
         estimates = write_parquet(_estimate(subset), work_dir(spark, "quality-estimates"))
         if last is not None:
             change = estimates.join(last, "judged_with").agg(F.max(F.abs(F.col("log_det") - F.col("last_det")))).first()[0]
@@ -183,8 +192,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     regular = stats.where("NOT base_failed")
     judges, members = _judging_groups(regular)
     features = {name: F.expr(expression) for name, (expression, _) in _FEATURES.items()}
-    estimates = robust_estimates(regular.join(members, ["_lang", "_source"]).select("judged_with", *(c.alias(n) for n, c in features.items())))
-    rows = stats.join(judges, ["_lang", "_source"], "left")
+    estimates = robust_estimates(_with_figures(regular, members, ["_lang", "_source"]).select("judged_with", *(c.alias(n) for n, c in features.items())))
+    rows = _with_figures(stats, judges, ["_lang", "_source"], "left")
     judged = _with_distance(rows.withColumns(features), estimates)
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     others = [c for c in grouped.columns if c not in (text, "_lang", "_source")]

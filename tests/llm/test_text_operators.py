@@ -229,3 +229,29 @@ def test_shards_are_even_and_few_documents_move(spark, empty):
     assert sorted(r["slot"] for r in eight.values() if r["shard"] == 3) == list(range(125))
     assert sum(eight[i]["shard"] != nine[i]["shard"] for i in eight) < 250
     assert sharding.assign_shards(empty).count() == 0
+
+
+def test_short_and_very_long_benchmark_items(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abcdefghiklmnoprstu", k=6)) for _ in range(20_000)]
+    items = [(1, " ".join(words[:5])), (2, " ".join(words[10:18])), (3, " ".join(words[20:30])), (4, " ".join(words[40:12_040])), (5, "of the"), (6, None)]
+    changed = words[10:13] + ["x"] + words[14:18], words[20:22] + ["x"] + words[23:26] + ["y"] + words[27:30]
+    docs = [(1, "so " + items[0][1] + " end"), (2, " ".join(changed[0])), (3, "a b " + " ".join(changed[1])), (4, items[3][1]), (5, "of the people"), (6, None)]
+    found = decontamination.benchmark_overlaps(
+        spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    ).collect()
+    assert sorted((r["doc_id"], r["item_id"], r["equal_words"]) for r in found) == [(1, 1, 5), (2, 2, 7), (3, 3, 8), (4, 4, 12_000)]
+
+
+def test_quality_keeps_extra_columns(spark):
+    docs = spark.createDataFrame([(1, "a b c\na b c", 7, 8, 9)], "doc_id long, text string, lines int, words int, windows int")
+    row = quality.text_statistics(docs).first()
+    assert (row["lines"], row["words"], row["windows"], row["n_dup_lines"], row["n_words"]) == (7, 8, 9, 1, 6)
+    assert quality.text_statistics(docs.select("text")).first()["n_words"] == 6
+
+
+def test_pipeline_keeps_documents_without_labels_and_all_columns(spark):
+    docs = spark.createDataFrame([(1, "some words here", None, 1, "x"), (2, "other text there", "en", 2, "y")], "doc_id long, text string, lang string, row int, text_hash string")
+    assert corpus_pipeline.keep_known_languages(spark, docs, "").count() == 2
+    kept = corpus_pipeline.keep_one_of_each(spark, docs, "")
+    assert kept.columns == docs.columns and kept.count() == 2
