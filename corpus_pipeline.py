@@ -27,9 +27,21 @@ from terrapix.session import table_path, work_dir
 from terrapix.sources.io import write_parquet
 
 
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, with underscores in front until no column has it."""
+    return _unused(docs, f"_{name}") if name in docs.columns else name
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is clear; the given languages only serve for training."""
-    found = identify_languages(docs, train_dictionaries(docs))
+    """Documents whose language is clear; the given languages only serve for training.
+
+    Where documents of fewer than two languages are labelled there is nothing
+    to compare, and all documents stay.
+    """
+    dictionaries = train_dictionaries(docs)
+    if len(dictionaries) < 2:
+        return docs
+    found = identify_languages(docs, dictionaries)
     return found.where("accepted").select(*docs.columns)
 
 
@@ -39,18 +51,20 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     Rows are told apart by a number of their own, as ids may repeat or be null.
     A null id comes after all others, and of equal ids the first row stays.
     """
-    numbered = write_parquet(docs.withColumn("_row", F.monotonically_increasing_id()), work_dir(spark, "numbered-documents"))
-    groups = near_duplicates(numbered, "_row").join(numbered.select("_row", "doc_id"), "_row")
-    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
-    kept = groups.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return numbered.join(kept, "_row", "left_semi").drop("_row")
+    row = _unused(docs, "row")
+    numbered = write_parquet(docs.withColumn(row, F.monotonically_increasing_id()), work_dir(spark, "numbered-documents"))
+    groups = near_duplicates(numbered, row).join(numbered.select(row, "doc_id"), row)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", row))
+    kept = groups.groupBy("component_id").agg(first.alias("first")).select(f"first.{row}")
+    return numbered.join(kept, row, "left_semi").drop(row)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without any benchmark item; they are told apart by their text, as ids may repeat or be null."""
-    hashed = docs.withColumn("_text", F.xxhash64("text"))
-    overlaps = benchmark_overlaps(hashed, spark.read.parquet(table_path(sf_dir, "benchmark")), key="_text")
-    return hashed.join(overlaps.select("_text").distinct(), "_text", "left_anti").drop("_text")
+    key = _unused(docs, "text_hash")
+    hashed = docs.withColumn(key, F.xxhash64("text"))
+    overlaps = benchmark_overlaps(hashed, spark.read.parquet(table_path(sf_dir, "benchmark")), key=key)
+    return hashed.join(overlaps.select(key).distinct(), key, "left_anti").drop(key)
 
 
 def replace_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
