@@ -35,7 +35,7 @@ SEQUENCES = 256
 END_ID = 0
 CHUNK_CHARS = 8_000_000
 KNOWN_PIECES = 1_500_000  # that a worker remembers before it starts afresh
-PIECES_AT_ONCE = 20_000
+PIECES_AT_ONCE = 5_000
 
 _SCHEMA = pa.schema(
     [
