@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -12,3 +15,9 @@ def map_in_arrow(df: DataFrame, fn, schema: T.StructType) -> DataFrame:
     """``df.mapInArrow(fn, schema)``, with this package made importable on the workers first."""
     ship_package(df.sparkSession)
     return df.mapInArrow(fn, schema)
+
+
+def slices(batches: Iterator[pa.RecordBatch], row_bytes: int, most_bytes: int = 64 << 20) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that results of ``row_bytes`` for each row take about ``most_bytes`` at a time."""
+    rows = max(1, most_bytes // row_bytes)
+    return (batch.slice(at, rows) for batch in batches for at in range(0, batch.num_rows, rows))

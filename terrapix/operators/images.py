@@ -1,32 +1,20 @@
 """Image-table jobs: byte images from bands, model tensors, augmentation and attention masks.
 
 Each job maps Arrow batches of images with NumPy through ``mapInArrow``; no
-job shuffles or explodes pixels. Arrow batches are kept to tens of megabytes
-(``spark.sql.execution.arrow.maxRecordsPerBatch`` is lowered for wide rows).
+job shuffles or explodes pixels. Batches are cut so that results stay within
+tens of megabytes at a time.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from terrapix.operators import image_kernels as K
-from terrapix.operators.arrow import map_in_arrow
-
-BATCH_BYTES = 64 << 20
-
-
-def limit_arrow_batch(spark: SparkSession, row_bytes: int) -> None:
-    """Lower the Arrow batch row limit so one batch holds about ``BATCH_BYTES``; never raise it."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    wanted = max(1, BATCH_BYTES // max(1, row_bytes))
-    current = int(spark.conf.get(key, "10000"))
-    if wanted < current:
-        spark.conf.set(key, str(wanted))
-
+from terrapix.operators.arrow import map_in_arrow, slices
 
 def _fields(df: DataFrame, names) -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
@@ -47,11 +35,10 @@ def compose_images(df: DataFrame, side: int) -> DataFrame:
         + [T.StructField("low", T.DoubleType()), T.StructField("high", T.DoubleType()), T.StructField("pixels", T.BinaryType())]
     )
     full = side * side
-    limit_arrow_batch(df.sparkSession, full * 3 * 4 * 2)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches):
-        for b in batches:
+        for b in slices(batches, full * 3 * 4 * 2):
             n = b.num_rows
             valid = np.asarray(b.column("valid").to_numpy(zero_copy_only=False), dtype=bool)
             idx = np.nonzero(valid)[0]
@@ -99,12 +86,11 @@ def to_tensors(images: DataFrame, mode: str = "eval", size: int = 224, keep=("pa
         _fields(images, keep)
         + [T.StructField("shape", T.ArrayType(T.IntegerType())), T.StructField("values", T.ArrayType(T.FloatType()))]
     )
-    limit_arrow_batch(images.sparkSession, 3 * size * size * 4 * 2)
     kernel = K.eval_tensor if mode == "eval" else K.square_tensor
     arrow_schema = _arrow_schema(schema)
 
     def run(batches):
-        for b in batches:
+        for b in slices(batches, 3 * size * size * 4 * 2):
             if b.num_rows == 0:
                 continue
             h = b.column("height").to_numpy(zero_copy_only=False)
@@ -134,11 +120,10 @@ def augment(images: DataFrame, epoch: int, seed: int = 231, size: int = 224, kee
             T.StructField("values", T.ArrayType(T.FloatType())),
         ]
     )
-    limit_arrow_batch(images.sparkSession, 3 * size * size * 4 * 2)
     arrow_schema = _arrow_schema(schema)
 
     def run(batches):
-        for b in batches:
+        for b in slices(batches, 3 * size * size * 4 * 2):
             if b.num_rows == 0:
                 continue
             h = b.column("height").to_numpy(zero_copy_only=False)
@@ -272,11 +257,11 @@ def rollout(maps: DataFrame) -> tuple[DataFrame, DataFrame]:
 def overlay(joined: DataFrame) -> DataFrame:
     """Images scaled by their attention masks, enlarged to the image size.
 
-    ``joined`` has ``image_name``, ``grid``, ``mask``, ``height``, ``width``
-    and ``pixels``. The mask is divided by its maximum, resized bilinearly
+    ``joined`` has ``image_name``, ``model``, ``grid``, ``mask``, ``height``,
+    ``width`` and ``pixels``. The mask is divided by its maximum, resized bilinearly
     and each byte becomes ``floor(mask * byte)``, the same mask for all channels.
     """
-    schema = T.StructType([T.StructField("image_name", T.StringType()), T.StructField("pixels", T.BinaryType())])
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in ("image_name", "model")] + [T.StructField("pixels", T.BinaryType())])
     arrow_schema = _arrow_schema(schema)
 
     def run(batches):
@@ -294,6 +279,6 @@ def overlay(joined: DataFrame) -> DataFrame:
                 big = K.resize(m[None, :, :, None], img.shape[0], img.shape[1])[0, :, :, 0]
                 out = np.floor(big[:, :, None] * img.astype(np.float64))
                 blobs.append(np.clip(out, 0, 255).astype(np.uint8).tobytes())
-            yield pa.RecordBatch.from_arrays([b.column("image_name"), pa.array(blobs, pa.binary())], names=arrow_schema.names)
+            yield pa.RecordBatch.from_arrays([b.column("image_name"), b.column("model"), pa.array(blobs, pa.binary())], names=arrow_schema.names)
 
-    return map_in_arrow(joined.select("image_name", "grid", "mask", "height", "width", "pixels"), run, schema)
+    return map_in_arrow(joined.select("image_name", "model", "grid", "mask", "height", "width", "pixels"), run, schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from terrapix.operators import tiles as TL
 from terrapix.plans.survey import curate_quintile_labels
 from terrapix.session import work_dir
 from terrapix.sources.images import load_arrays, read_npy_images, write_npy
-from terrapix.sources.io import write_parquet
+from terrapix.sources.io import complete_tables, write_parquet
 from terrapix.sources.tables import read_table
 from terrapix.sources.tfrecord import decode_files
 
@@ -124,7 +126,8 @@ def build_image_dataset(spark: SparkSession, data_dir: str, side: int = SIDE, ou
     short or empty band and the reason), ``images`` (Parquet partitioned by
     country and year) and ``npy`` (one ``<cluster_id>.npy`` per cluster in
     ``country=/year=`` folders; a cluster with several records exports the
-    one with the smallest path and record number).
+    one with the smallest path and record number). Every export has a folder of
+    its own, and ``exports`` lists its files once it is complete.
     """
     out = out_dir or work_dir(spark, "build_image_dataset")
     labels = curate_quintile_labels(spark, data_dir, f"{out}/labels")
@@ -152,15 +155,22 @@ def build_image_dataset(spark: SparkSession, data_dir: str, side: int = SIDE, ou
     first = Window.partitionBy("cluster_id").orderBy("path", "record_no")
     chosen = written.select("cluster_id", "path", "record_no").withColumn("_r", F.row_number().over(first)).filter("_r = 1")
     export = written.join(chosen.select("path", "record_no"), ["path", "record_no"], "left_semi")
-    write_npy(export, f"{out}/npy").count()
+    name = f"{len(complete_tables(spark, f'{out}/exports')):06d}-{uuid.uuid4().hex[:8]}"
+    write_parquet(write_npy(export, f"{out}/npy/{name}"), f"{out}/exports/{name}")
     return written.select("path", "record_no", "cluster_id", "record_id", "bmi_class", "height", "width", "channels", "pixels")
 
 
+def current_export(spark: SparkSession, dataset_dir: str) -> str:
+    """The folder of the last complete ``.npy`` export of an image dataset."""
+    name = complete_tables(spark, f"{dataset_dir}/exports")[-1].rsplit("/", 1)[-1]
+    return f"{dataset_dir}/npy/{name}"
+
+
 def read_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Read the images exported by ``build_image_dataset`` back from their ``.npy`` files."""
     out = out_dir or work_dir(spark, "read_images")
     build_image_dataset(spark, data_dir, out_dir=f"{out}/dataset")
-    good, bad = read_npy_images(spark, f"{out}/dataset/npy")
+    good, bad = read_npy_images(spark, current_export(spark, f"{out}/dataset"))
     bad.write.mode("overwrite").parquet(f"{out}/rejects")
     return good
 
@@ -194,7 +204,7 @@ def attention_rollout(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Images scaled by their attention masks; ids matching several first-record images are rejected."""
+    """Images scaled by their attention masks, one row per image and model; ids matching several first-record images are rejected."""
     out = out_dir or work_dir(spark, "attention_overlay")
     masks = attention_rollout(spark, data_dir, f"{out}/rollout")
     # Ids are counted without composing any image.
@@ -202,7 +212,10 @@ def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None =
     repeated = F.count(F.lit(1)).over(Window.partitionBy("file_id")) > 1
     listed = write_parquet(first.withColumn("repeated", repeated), f"{out}/listed")
     listed.filter("repeated").drop("repeated").write.mode("overwrite").parquet(f"{out}/rejects")
-    single = _image_table(spark, data_dir, SIDE).join(listed.filter("NOT repeated").select("path", "record_no", "file_id"), ["path", "record_no"])
-    single = single.select("file_id", "height", "width", "pixels")
+    # Only tiles with a mask are composed.
+    wanted = read_table(spark, data_dir, "attention_maps").select(file_stem("image_name").alias("file_id"))
+    matched = listed.filter("NOT repeated").join(wanted, "file_id", "left_semi").select("path")
+    single = _images(_tiles(spark, data_dir).join(matched, "path", "left_semi"), SIDE).filter("valid AND record_no = 0")
+    single = single.select("file_id", F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"), "pixels")
     joined = masks.withColumn("file_id", file_stem("image_name")).join(single, "file_id")
     return I.overlay(joined)

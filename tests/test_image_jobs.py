@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from terrapix.operators import image_kernels as K
 from terrapix.plans import images
@@ -54,3 +55,26 @@ def test_eval_tensor_standardisation(spark, sf001):
     ref = (ref - np.array(K.IMAGENET_MEAN)) / np.array(K.IMAGENET_STD)
     assert tensor["shape"] == [3, 224, 224]
     assert np.allclose(np.asarray(tensor["values"]).reshape(3, 224, 224), ref.transpose(2, 0, 1), atol=1e-5)
+
+
+def test_rebuilt_dataset_has_no_old_files(spark, sf0001, tmp_path):
+    out = str(tmp_path)
+    first = images.build_image_dataset(spark, sf0001, out_dir=out).select("cluster_id").distinct().count()
+    old = images.current_export(spark, out)
+    with open(f"{old}/gone.npy", "wb") as left_over:
+        left_over.write(b"")
+    again = images.build_image_dataset(spark, sf0001, out_dir=out)
+    good, bad = images.read_npy_images(spark, images.current_export(spark, out))
+    assert images.current_export(spark, out) != old and bad.count() == 0
+    assert good.count() == again.select("cluster_id").distinct().count() == first
+
+
+def test_overlay_has_a_row_for_each_model(spark, sf001, tmp_path):
+    for table in ("tile_records", "attention_maps"):
+        rows = spark.read.parquet(f"{sf001}/{table}.parquet")
+        if table == "attention_maps":
+            rows = rows.unionByName(rows.withColumn("model", F.lit("other")))
+        rows.write.parquet(f"{tmp_path}/{table}.parquet")
+    both, one = (images.attention_overlay(spark, folder).collect() for folder in (str(tmp_path), sf001))
+    assert one and {(r["image_name"], r["model"]) for r in both} == {(r["image_name"], m) for r in one for m in (r["model"], "other")}
+    assert len({(r["image_name"], bytes(r["pixels"])) for r in both}) == len(one)
