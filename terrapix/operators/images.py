@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from terrapix.operators import image_kernels as K
 from terrapix.operators.arrow import map_in_arrow, slices
+from terrapix.sources.networks import load_network, read_network
 
 def _fields(df: DataFrame, names) -> list[T.StructField]:
     by_name = {f.name: f for f in df.schema.fields}
@@ -282,3 +283,28 @@ def overlay(joined: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([b.column("image_name"), b.column("model"), pa.array(blobs, pa.binary())], names=arrow_schema.names)
 
     return map_in_arrow(joined.select("image_name", "model", "grid", "mask", "height", "width", "pixels"), run, schema)
+
+
+def network_outputs(images: DataFrame, network_path: str, keep=("path", "record_no"), batch_size: int = 64) -> DataFrame:
+    """``keep``, ``logits``, ``embedding`` and ``mask`` for each byte image, from a network stored in a file.
+
+    The network gives ``logits``, ``embedding`` and ``attention`` (layers,
+    heads, tokens, tokens) for every image; ``mask`` is the attention of the
+    class token rolled out over all layers.
+    """
+    keep = list(keep)
+    numbers = T.ArrayType(T.DoubleType())
+    schema = T.StructType(_fields(images, keep) + [T.StructField(c, numbers) for c in ("logits", "embedding", "mask")])
+    network = images.sparkSession.sparkContext.broadcast(read_network(network_path))
+
+    def run(batches):
+        predict = load_network(*network.value)
+        for batch in batches:
+            for b in (batch.slice(at, batch_size) for at in range(0, batch.num_rows, batch_size)):
+                h, w = (b.column(c).to_numpy(zero_copy_only=False) for c in ("height", "width"))
+                found = predict(np.stack(_image_array(b.column("pixels"), h, w)).astype(np.float32) / np.float32(255))
+                masks = [K.attention_rollout(a.ravel(), *a.shape[:3]) for a in found["attention"]]
+                outputs = [[np.asarray(v, np.float64).ravel() for v in values] for values in (found["logits"], found["embedding"], masks)]
+                yield pa.RecordBatch.from_arrays([*(b.column(c) for c in keep), *(pa.array(o, pa.list_(pa.float64())) for o in outputs)], schema.names)
+
+    return map_in_arrow(images.select(*keep, "height", "width", "pixels"), run, schema)

@@ -7,16 +7,17 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from terrapix.functions.ids import file_stem, id_from_tile_name
+from terrapix.functions.arrays import predict_class
+from terrapix.functions.ids import file_stem, id_from_tile_name, survey_folder
 from terrapix.functions.numeric import is_missing
 from terrapix.operators import images as I
 from terrapix.operators import tiles as TL
 from terrapix.plans.survey import curate_quintile_labels
 from terrapix.session import work_dir
 from terrapix.sources.images import load_arrays, read_npy_images, write_npy
-from terrapix.sources.io import complete_tables, write_parquet
+from terrapix.sources.io import complete_tables, table_exists, write_parquet
 from terrapix.sources.tables import read_table
-from terrapix.sources.tfrecord import decode_files
+from terrapix.sources.tfrecord import decode_files, decode_listed
 
 SIDE = 32  # side of the delivered tiles; full-size tiles have 511
 
@@ -66,6 +67,49 @@ def decode_tile_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_parquet(decoded.filter("reason IS NULL").drop("reason"), f"{out}/records")
 
 
+def list_tile_files(spark: SparkSession, root: str, surveys: DataFrame) -> DataFrame:
+    """The files in the folders of the given surveys (``country``, ``year``) below ``root``, without opening any.
+
+    A folder is named like ``KQ2004_2004``. Returns each file's ``path``,
+    ``folder``, ``file_id`` (the cluster that its name gives) and ``file_bytes``.
+    """
+    names = surveys.select(survey_folder("country", "year")).distinct().collect()  # surveys are few, and other folders aren't listed
+    folders = [folder for name in names if table_exists(spark, folder := f"{root}/{name[0]}")]
+    if not folders:
+        return spark.createDataFrame([], "path string, folder string, file_id string, file_bytes bigint")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+    folder = F.element_at(F.split("path", "/"), -2)
+    listed = files.select("path", folder.alias("folder"), id_from_tile_name("path").alias("file_id"), F.col("length").alias("file_bytes"))
+    return listed.where(F.col("folder").isin(*(name[0] for name in names)))
+
+
+def convert_tile_folders(spark: SparkSession, data_dir: str, root: str, side: int = SIDE, out_dir: str | None = None) -> DataFrame:
+    """Labelled RGB images straight from the raw tile files below ``root``.
+
+    Only the folders of surveys with labels are listed, and only files of
+    labelled clusters are opened. The result is written as ``images``; files
+    and records that can't be decoded or lack a full band go to ``rejects``.
+    """
+    out = out_dir or work_dir(spark, "convert_tile_folders")
+    labels = curate_quintile_labels(spark, data_dir, f"{out}/labels").select(F.col("cluster_id"), "mean_bmi", "bmi_class", "country", "year")
+    listed = list_tile_files(spark, root, labels.select("country", "year"))
+    wanted = listed.withColumnRenamed("file_id", "cluster_id").join(labels.select("cluster_id", "mean_bmi", "bmi_class"), "cluster_id")
+    wanted = write_parquet(wanted, f"{out}/files")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    decoded = decode_listed(wanted.select("path").repartition(parts))  # a listing is small, the files aren't
+    full = F.array(*(
+        F.when((F.size(b) != side * side) | F.exists(b, lambda v: v.isNull() | F.isnan(v) | (F.abs(v) == float("inf"))), F.lit(f"{b}_incomplete"))
+        for b in TL.BANDS
+    ))
+    checked = decoded.withColumn("reason", F.coalesce("reason", F.get(F.array_compact(full), F.lit(0)))).withColumn("valid", F.col("reason").isNull())
+    columns = ("path", "record_no", "record_id", "reason", "valid", *TL.BANDS)
+    composed = write_parquet(I.compose_images(checked.select(*columns), side), f"{out}/decoded")
+    relative = F.array_join(F.slice(F.split("path", "/"), -3, 3), "/").alias("path")
+    composed.where("NOT valid").select(relative, "record_no", "reason").write.mode("overwrite").parquet(f"{out}/rejects")
+    images = composed.where("valid").join(wanted, "path")
+    return write_parquet(images.select(relative, "record_no", "cluster_id", "record_id", "mean_bmi", "bmi_class", "pixels"), f"{out}/images")
+
+
 def tile_id_mismatches(spark: SparkSession, data_dir: str, side: int = SIDE) -> DataFrame:
     """Records whose stored id differs from the id their file name gives."""
     tiles = _tiles(spark, data_dir).drop("red", "green", "blue")  # no band is read
@@ -203,6 +247,12 @@ def attention_rollout(spark: SparkSession, data_dir: str, out_dir: str | None =
     return masks
 
 
+def explain_image_predictions(spark: SparkSession, data_dir: str, network_path: str) -> DataFrame:
+    """Prediction, logits, embedding and attention mask of every image, from the network stored at ``network_path``."""
+    found = I.network_outputs(_image_table(spark, data_dir, SIDE), network_path)
+    return found.select("path", "record_no", predict_class("logits").alias("prediction"), "logits", "embedding", "mask")
+
+
 def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Images scaled by their attention masks, one row per image and model; ids matching several first-record images are rejected."""
     out = out_dir or work_dir(spark, "attention_overlay")

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from terrapix.operators.arrow import map_in_arrow
+from terrapix.sources.filesystem import open_filesystem
 
 OUTCOMES = {"mean_bmi": "Mean_BMI", "median_bmi": "Median_BMI", "mortality": "Under5_Mortality_Rate"}
 BANDS = {"red": "RED", "green": "GREEN", "blue": "BLUE"}
@@ -192,3 +193,19 @@ def decode_files(files: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pylist(_rows(path.as_py(), content.as_py()), _ARROW)
 
     return map_in_arrow(files.select("path", "content"), decode, _SCHEMA)
+
+
+def decode_listed(files: DataFrame) -> DataFrame:
+    """The same for files that are only listed (``path``): each task opens and decodes its own, one at a time."""
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for path in (path.as_py() for batch in batches for path in batch.column(0)):
+            filesystem, name = open_filesystem(path)
+            try:
+                with filesystem.open_input_stream(name, compression=None) as file:
+                    rows = _rows(path, file.read())
+            except OSError:
+                rows = [{"path": path, "reason": "not_readable"}]
+            yield pa.RecordBatch.from_pylist(rows, _ARROW)
+
+    return map_in_arrow(files.select("path"), decode, _SCHEMA)

@@ -78,3 +78,23 @@ def test_overlay_has_a_row_for_each_model(spark, sf001, tmp_path):
     both, one = (images.attention_overlay(spark, folder).collect() for folder in (str(tmp_path), sf001))
     assert one and {(r["image_name"], r["model"]) for r in both} == {(r["image_name"], m) for r in one for m in (r["model"], "other")}
     assert len({(r["image_name"], bytes(r["pixels"])) for r in both}) == len(one)
+
+
+def test_network_file_gives_predictions_and_masks(spark, sf0001, tmp_path):
+    (tmp_path / "network.py").write_text(
+        "import numpy as np\n"
+        "def predict(images):\n"
+        "    mean = images.mean(axis=(1, 2))\n"
+        "    attention = np.exp(mean[:, None, None, :1, None] * np.arange(25.0).reshape(1, 1, 1, 5, 5) / 9).repeat(2, axis=1)\n"
+        "    return {'logits': mean, 'embedding': mean[:, :2], 'attention': attention / attention.sum(axis=-1, keepdims=True)}\n"
+    )
+    pixels = {(r["path"], r["record_no"]): np.frombuffer(r["pixels"], np.uint8) for r in images.compose_rgb_images(spark, sf0001).collect()}
+    got = images.explain_image_predictions(spark, sf0001, str(tmp_path / "network.py")).collect()
+    assert {(r["path"], r["record_no"]) for r in got} == set(pixels)
+    for row in got:
+        mean = pixels[row["path"], row["record_no"]].reshape(-1, 3).mean(axis=0) / 255
+        assert np.allclose(row["logits"], mean, atol=1e-5) and np.allclose(row["embedding"], mean[:2], atol=1e-5)
+        attention = np.exp(mean[0] * np.arange(25.0).reshape(5, 5) / 9)
+        attention = np.stack([attention / attention.sum(axis=1, keepdims=True)] * 2)[:, None]
+        assert row["prediction"] == np.argmax(row["logits"])
+        assert np.allclose(row["mask"], np.ravel(K.attention_rollout(attention.ravel(), 2, 1, 5)), atol=1e-5)
