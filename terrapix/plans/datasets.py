@@ -15,7 +15,8 @@ from terrapix.operators.splits import epoch_batches as _epoch_batches
 from terrapix.operators.splits import holdout_split as _holdout_split
 from terrapix.operators.splits import load_or_create_split as _load_or_create
 from terrapix.operators.tiles import BANDS, band_length
-from terrapix.plans.survey import curate_quintile_labels
+from terrapix.plans.images import single_images
+from terrapix.plans.survey import country_vocabulary, curate_quintile_labels
 from terrapix.session import work_dir
 from terrapix.sources.features import pack_features
 from terrapix.sources.id_lists import clean_id_lists, id_set
@@ -176,6 +177,45 @@ def attach_features(spark: SparkSession, data_dir: str, model: str = "vit_b16",
     return matched
 
 
+SHARD_ROWS = 64
+SHARDS = "cluster_id string, label int, weight double, country_index int, pixels binary, features array<double>, split string, shard int"
+
+
+def export_training_shards(spark: SparkSession, data_dir: str, side: int = 32, out_dir: str | None = None) -> DataFrame:
+    """Complete training examples in mixed shards of 64, one Parquet file each, for training outside Spark.
+
+    Files lie in ``shards/split=<split>/shard=<number>`` and keep the seeded
+    order of the holdout split, so that exporting the same data again gives
+    the same shards. Labelled clusters without exactly one image go to
+    ``left_out``. Features are null where a cluster has no feature row, or
+    differing ones.
+    """
+    out = out_dir or work_dir(spark, "export_training_shards")
+    labels = curate_quintile_labels(spark, data_dir, f"{out}/labels").select("cluster_id", "country", F.col("bmi_class").alias("label"))
+    labels = labels.join(write_parquet(_holdout_split(labels, FRACTION, SEED), f"{out}/split"), "cluster_id")
+    images = single_images(spark, data_dir, labels.select(F.col("cluster_id").alias("file_id")), side, f"{out}/images")
+    images = write_parquet(images.withColumnRenamed("file_id", "cluster_id"), f"{out}/images/single")
+    J.exclude_ids(labels, images.select("cluster_id")).select("cluster_id", "split").write.mode("overwrite").parquet(f"{out}/left_out")
+
+    used = J.select_by_ids(labels, images.select("cluster_id"))
+    numbered = global_rank(used, ["position"], ["split"], rank_col="number")
+    train = F.col("split") == "train"
+    counts = used.groupBy("label").agg(F.count_if(train).alias("n_k"))  # one row per class
+    share = F.try_divide("n_k", F.sum("n_k").over(Window.partitionBy(F.lit(0))))
+    vocabulary = country_vocabulary(spark, data_dir).select("country", "country_index")
+    features = J.unique_features(pack_features(read_table(spark, data_dir, "cluster_features"), keep=()), used)
+    examples = (
+        numbered.join(F.broadcast(counts.select("label", (1 - share).alias("weight"))), "label")
+        .join(vocabulary, "country", "left").join(images, "cluster_id").join(features, "cluster_id", "left")
+        .withColumn("shard", F.floor((F.col("number") - 1) / SHARD_ROWS).cast("int"))
+    )
+    mixed = examples.repartition("split", "shard").sortWithinPartitions("split", "shard", "number")
+    columns = [field.split()[0] for field in SHARDS.split(", ")]
+    write = mixed.select(*columns).write.mode("overwrite").option("partitionOverwriteMode", "static")
+    write.partitionBy("split", "shard").parquet(f"{out}/shards")
+    return spark.read.schema(SHARDS).parquet(f"{out}/shards").select("cluster_id", "split", "shard", *columns[1:-2])
+
+
 def upsert_image_embeddings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Merge the scorings into the current embedding table, one row per image and model."""
     table = table_dir or f"{work_dir(spark, 'image_embeddings')}/table"

@@ -253,19 +253,26 @@ def explain_image_predictions(spark: SparkSession, data_dir: str, network_path:
     return found.select("path", "record_no", predict_class("logits").alias("prediction"), "logits", "embedding", "mask")
 
 
+def single_images(spark: SparkSession, data_dir: str, wanted: DataFrame, side: int, out: str) -> DataFrame:
+    """``file_id`` and ``pixels`` of the ``wanted`` ids that match one first-record image; ids matching several go to ``rejects``.
+
+    Ids are counted without composing any image, and only wanted tiles are composed.
+    """
+    first = _current(spark, data_dir, side).filter("valid AND record_no = 0").select("path", "record_no", "file_id")
+    repeated = F.count(F.lit(1)).over(Window.partitionBy("file_id")) > 1
+    listed = write_parquet(first.withColumn("repeated", repeated), f"{out}/listed")
+    listed.filter("repeated").drop("repeated").write.mode("overwrite").parquet(f"{out}/rejects")
+    matched = listed.filter("NOT repeated").join(wanted, "file_id", "left_semi").select("path")
+    images = _images(_tiles(spark, data_dir).join(matched, "path", "left_semi"), side)
+    return images.filter("valid AND record_no = 0").select("file_id", "pixels")
+
+
 def attention_overlay(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Images scaled by their attention masks, one row per image and model; ids matching several first-record images are rejected."""
     out = out_dir or work_dir(spark, "attention_overlay")
     masks = attention_rollout(spark, data_dir, f"{out}/rollout")
-    # Ids are counted without composing any image.
-    first = _current(spark, data_dir, SIDE).filter("valid AND record_no = 0").select("path", "record_no", "file_id")
-    repeated = F.count(F.lit(1)).over(Window.partitionBy("file_id")) > 1
-    listed = write_parquet(first.withColumn("repeated", repeated), f"{out}/listed")
-    listed.filter("repeated").drop("repeated").write.mode("overwrite").parquet(f"{out}/rejects")
-    # Only tiles with a mask are composed.
     wanted = read_table(spark, data_dir, "attention_maps").select(file_stem("image_name").alias("file_id"))
-    matched = listed.filter("NOT repeated").join(wanted, "file_id", "left_semi").select("path")
-    single = _images(_tiles(spark, data_dir).join(matched, "path", "left_semi"), SIDE).filter("valid AND record_no = 0")
+    single = single_images(spark, data_dir, wanted, SIDE, out)
     single = single.select("file_id", F.lit(SIDE).alias("height"), F.lit(SIDE).alias("width"), "pixels")
     joined = masks.withColumn("file_id", file_stem("image_name")).join(single, "file_id")
     return I.overlay(joined)

@@ -26,7 +26,7 @@ from terrapix.operators.labels import (
 )
 from terrapix.operators.profile import histogram, outcome_ranges as _outcome_ranges, with_relative
 from terrapix.operators.ranking import global_rank
-from terrapix.session import work_dir
+from terrapix.session import table_path, work_dir
 from terrapix.sources.io import write_parquet
 from terrapix.sources.survey import read_survey_table as _read_survey, tidy_columns, urban_rural_flag
 from terrapix.sources.survey_files import parse_survey_files
@@ -48,12 +48,10 @@ def read_survey_table(spark: SparkSession, data_dir: str, out_dir: str | None =
     return accepted
 
 
-def _quintile_labels(
-    spark: SparkSession, data_dir: str, outcome: str, value_col: str, class_col: str, out: str, exact: bool = True
-) -> DataFrame:
+def _quintile_labels(survey: DataFrame, outcome: str, value_col: str, class_col: str, out: str, exact: bool = True) -> DataFrame:
     # One aggregation resolves repeats; its result is written once and both
     # the conflicts and the clean rows are read from it.
-    flagged = write_parquet(flagged_outcomes(_survey(spark, data_dir), outcome), f"{out}/resolved")
+    flagged = write_parquet(flagged_outcomes(survey, outcome), f"{out}/resolved")
     flagged.filter("conflict").select("dhsid", "n_rows").write.mode("overwrite").parquet(f"{out}/conflicts")
     unique = flagged.filter(~F.col("conflict"))
     kept = keep_top_year(unique)
@@ -72,19 +70,19 @@ def curate_quintile_labels(spark: SparkSession, data_dir: str, out_dir: str | No
     with differing rows) under ``out_dir``; fails on repeated quantile edges.
     """
     out = out_dir or work_dir(spark, "curate_quintile_labels")
-    return _quintile_labels(spark, data_dir, "mean_bmi", "mean_bmi", "bmi_class", out)
+    return _quintile_labels(_survey(spark, data_dir), "mean_bmi", "mean_bmi", "bmi_class", out)
 
 
 def approx_quintile_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """BMI quintile classes as ``curate_quintile_labels`` with sketch-based edges for very large inputs."""
     out = out_dir or work_dir(spark, "approx_quintile_labels")
-    return _quintile_labels(spark, data_dir, "mean_bmi", "mean_bmi", "bmi_class", out, exact=False)
+    return _quintile_labels(_survey(spark, data_dir), "mean_bmi", "mean_bmi", "bmi_class", out, exact=False)
 
 
 def mortality_quintile_labels(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Five under-5 mortality quantile classes over each country's best-covered year; fails on repeated edges."""
     out = out_dir or work_dir(spark, "mortality_quintile_labels")
-    return _quintile_labels(spark, data_dir, "under5_mortality_rate", "mortality", "mortality_class", out)
+    return _quintile_labels(_survey(spark, data_dir), "under5_mortality_rate", "mortality", "mortality_class", out)
 
 
 def bmi_quintile_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -272,6 +270,39 @@ def load_survey_files(spark: SparkSession, data_dir: str, out_dir: str | None =
     return parsed.filter("reason IS NULL").drop("row_no", "reason")
 
 
+DELIVERED_NAMES = {
+    "cluster_id": "dhsid", "survey_year": "dhsyear", "lat": "latnum", "lon": "longnum", "urban_rural": "urban_rura",
+    "mortality": "under5_mortality_rate", "vaccination": "fully_vaccinated_children_rate",
+}
+
+
+def merge_deliveries(survey: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The delivered rows, and the survey rows of all clusters that were not delivered."""
+    new = delivered.drop("file_name").withColumnsRenamed(DELIVERED_NAMES)
+    return survey.join(new.select("dhsid"), "dhsid", "left_anti").unionByName(new, allowMissingColumns=True)
+
+
+def relabel_after_delivery(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """How survey deliveries change the BMI class of each cluster: added, removed, moved or same.
+
+    A delivery replaces all earlier rows of its clusters, and top years and
+    class edges are found afresh. Writes the merged survey as
+    ``survey_clusters.parquet``, so that other jobs can read it, the new labels
+    as ``new/labels`` and unreadable rows and files as ``deliveries/rejects``.
+    """
+    out = out_dir or work_dir(spark, "relabel_after_delivery")
+    survey = _survey(spark, data_dir)
+    merged = write_parquet(merge_deliveries(survey, load_survey_files(spark, data_dir, f"{out}/deliveries")), table_path(out, SURVEY))
+    old, new = (
+        _quintile_labels(rows, "mean_bmi", "mean_bmi", "bmi_class", f"{out}/{name}").select("cluster_id", F.col("bmi_class").alias(f"{name}_class"))
+        for name, rows in (("old", survey), ("new", merged))
+    )
+    change = F.when(F.col("old_class").isNull(), "added").when(F.col("new_class").isNull(), "removed").when(
+        F.col("old_class") != F.col("new_class"), "moved"
+    ).otherwise("same")
+    return old.join(new, "cluster_id", "full").withColumn("change", change)
+
+
 def outcome_map_layer(spark: SparkSession, data_dir: str, cap: float = 35.0) -> DataFrame:
     """Point table ``(cluster_id, lon, lat, value)`` of distinct rows, mean BMI capped at ``cap``."""
     rows = _survey(spark, data_dir).distinct()
