@@ -14,7 +14,7 @@ is kept, and each step aggregates them by group before the shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import add
 
@@ -27,7 +27,7 @@ from terrapix.sources.io import write_parquet
 LEAST_WORDS = 20
 MOST_REPEATED = 0.3  # share of words in windows of eight words that occur again
 SUBSET = 0.75  # of a group, which the estimates rest on
-GROUP_ROWS = 200  # smaller groups are judged by their language, or else by the whole corpus
+GROUP_ROWS = 200  # documents at which a group's own estimate counts half; its language or the corpus makes up the rest
 CUTOFF = 50.0  # squared distance; regular texts have long tails, so this is well above the usual quantiles
 TOLERANCE = 1e-3  # change of any log determinant at which the steps end
 SAFETY_STEPS = 100  # a fit that takes longer is an error
@@ -35,10 +35,10 @@ BROADCAST_GROUPS = 100_000  # whose figures go to every task, so that large grou
 
 # The statistics as transformed for the estimate, each with a spread that counts as normal in any group. Means over words
 # vary more in short texts and are drawn towards the group's median by as much. Each statistic can reach the cutoff alone;
-# repeated words do so below MOST_REPEATED in texts of 125 words or more.
+# repeated words do so below MOST_REPEATED in texts of 125 words or more. {typical} is the group's typical word length.
 _STEADY = "sqrt(least(n_words, 250) / 250)"
 _FEATURES = {
-    "word_length": (f"{_STEADY} * (try_divide(word_chars, n_words) - typical_length)", 0.25),
+    "word_length": (f"{_STEADY} * (try_divide(word_chars, n_words) - {{typical}})", 0.25),
     "symbols": ("ln(1 + 100 * try_divide(n_symbols, word_chars))", 0.25),
     "repeated_lines": ("ln(1 + n_dup_lines)", 0.5),
     "repeated_words": (f"{_STEADY} * try_divide(n_repeat_words, n_words)", 0.03),
@@ -122,11 +122,14 @@ def _estimate(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_distance(rows: DataFrame, estimates: DataFrame) -> DataFrame:
-    off = [F.col(n) - F.col(f"centre_{i}") for i, n in enumerate(_FEATURES)]
-    squares = (reduce(add, (F.col(f"white_{i}{j}") * off[j] for j in range(i + 1))) ** 2 for i in range(_N))
-    joined = _with_figures(rows, estimates, how="left").withColumn("distance", reduce(add, squares))
-    return joined.select(*rows.columns, "distance")
+def _features(typical: str) -> dict[str, Column]:
+    return {name: F.expr(expression.format(typical=typical)) for name, (expression, _) in _FEATURES.items()}
+
+
+def _distance(features: Sequence[Column], estimate: Callable[[str], Column]) -> Column:
+    """Squared Mahalanobis distance from the estimate whose figures ``estimate`` gives by name."""
+    off = [value - estimate(f"centre_{i}") for i, value in enumerate(features)]
+    return reduce(add, (reduce(add, (estimate(f"white_{i}{j}") * off[j] for j in range(i + 1))) ** 2 for i in range(_N)))
 
 
 def robust_estimates(rows: DataFrame) -> DataFrame:
@@ -145,31 +148,29 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
             if change is None or change < TOLERANCE:
                 return estimates
         last = estimates.select("judged_with", F.col("log_det").alias("last_det"))
-        measured = _with_distance(rows, estimates)
+        distance = _distance([F.col(name) for name in _FEATURES], F.col)
+        measured = _with_figures(rows, estimates).withColumn("distance", distance).select(*rows.columns, "distance")
     raise RuntimeError(f"the estimates still change after {SAFETY_STEPS} steps")
 
 
-def _judging_groups(regular: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """For each language and source, the group that judges it, and all groups whose estimates its documents take part in.
+def _groups(regular: DataFrame) -> DataFrame:
+    """For each language and source the three groups that its documents belong to: that source, the language, the corpus.
 
-    Documents of a large source also count towards the estimates of their
-    language and of the whole corpus where a small source is judged by those.
+    ``share`` is how much a group's estimate counts for these documents. It
+    grows with the group, so that a source gains its own standard gradually.
     """
     length = F.percentile_approx(F.expr("word_chars / n_words"), 0.5)
     by_lang = regular.groupBy("_lang").agg(F.count("*").alias("n_lang"), length.alias("lang_length"))
-    sizes = regular.groupBy("_lang", "_source").agg(F.count("*").alias("n")).join(by_lang, "_lang").crossJoin(regular.agg(length.alias("length")))
-    levels = [(F.to_json(F.array("_lang", "_source")), "lang_length"), (F.to_json(F.array("_lang")), "lang_length"), (F.lit("[]"), "length")]
-    groups = write_parquet(
-        sizes.select(
-            "_lang", "_source",
-            F.array(*(F.struct(name.alias("judged_with"), F.col(typical).alias("typical_length")) for name, typical in levels)).alias("levels"),
-            F.when(F.col("n") >= GROUP_ROWS, 0).when(F.col("n_lang") >= GROUP_ROWS, 1).otherwise(2).alias("level"),
-        ),
-        work_dir(regular.sparkSession, "quality-groups"),
-    )
-    judges = groups.select("_lang", "_source", F.expr("levels[level]").alias("by")).select("_lang", "_source", "by.*")
-    taking_part = groups.select("_lang", "_source", F.explode("levels").alias("by")).select("_lang", "_source", "by.*")
-    return judges, taking_part.join(judges.select("judged_with").distinct(), "judged_with", "left_semi")
+    by_source = regular.groupBy("_lang", "_source").agg(F.count("*").alias("n"), length.alias("source_length"))
+    sizes = by_source.join(by_lang, "_lang").crossJoin(regular.agg(length.alias("length")))  # with a single row
+    own, lang = (F.col(n) / (F.col(n) + GROUP_ROWS) for n in ("n", "n_lang"))
+    levels = [
+        (F.to_json(F.array("_lang", "_source")), "source_length", own),
+        (F.to_json(F.array("_lang")), "lang_length", (1 - own) * lang),
+        (F.lit("[]"), "length", (1 - own) * (1 - lang)),
+    ]
+    each = F.array(*(F.struct(name.alias("judged_with"), F.col(typical).alias("typical"), share.alias("share")) for name, typical, share in levels))
+    return write_parquet(sizes.select("_lang", "_source", F.inline(each)), work_dir(regular.sparkSession, "quality-groups"))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", source: str = "source") -> DataFrame:
@@ -177,8 +178,8 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
 
     ``base_failed`` marks documents with under 20 words or over 30 % repeated
     words; of the others, those far from the documents of their language and
-    source are rejected too (``kept`` is false). Sources with under 200 such
-    documents are held against all of their language, or else of the corpus.
+    source are rejected too (``kept`` is false). ``distance`` is a mean over the
+    source, the language and the corpus, in which larger groups count more.
     Null languages and sources form groups like any other; an empty table gives
     no rows. Columns named like the added ones are replaced.
     """
@@ -190,11 +191,14 @@ def judge_quality(docs: DataFrame, text: str = "text", lang: str = "lang", sourc
     )
     stats = write_parquet(counted, work_dir(docs.sparkSession, "quality-statistics"))
     regular = stats.where("NOT base_failed")
-    judges, members = _judging_groups(regular)
-    features = {name: F.expr(expression) for name, (expression, _) in _FEATURES.items()}
-    estimates = robust_estimates(_with_figures(regular, members, ["_lang", "_source"]).select("judged_with", *(c.alias(n) for n, c in features.items())))
-    rows = _with_figures(stats, judges, ["_lang", "_source"], "left")
-    judged = _with_distance(rows.withColumns(features), estimates)
+    groups = _groups(regular)
+    estimates = robust_estimates(_with_figures(regular, groups, ["_lang", "_source"]).select("judged_with", *(c.alias(n) for n, c in _features("typical").items())))
+    judges = groups.join(estimates, "judged_with").groupBy("_lang", "_source").agg(F.sort_array(F.collect_list(F.struct("*"))).alias("_judges"))
+    judged = _with_figures(stats, judges, ["_lang", "_source"], "left")
+    distances = (
+        F.col("_judges")[k]["share"] * _distance(list(_features(f"_judges[{k}].typical").values()), F.col("_judges")[k].getField) for k in range(3)
+    )
+    judged = judged.withColumn("distance", reduce(add, distances))
     kept = ~F.col("base_failed") & (F.col("distance") <= CUTOFF)
     others = [c for c in grouped.columns if c not in (text, "_lang", "_source")]
     return judged.withColumn("kept", F.coalesce(kept, F.lit(False))).select(*others, *added)
