@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from terrapix.operators import image_kernels as K
 from terrapix.operators import images as I
 from terrapix.operators import tiles as TL
+from terrapix.operators.arrow import parts
 
 
 def direct_bilinear(img, out_h, out_w):
@@ -114,3 +116,9 @@ def test_npy_round_trip(spark, side, tmp_path):
     good, bad = read_npy_images(spark, str(tmp_path / "npy"))
     assert sorted(good.collect()) == sorted(images.select("cluster_id", "height", "width", "channels", "pixels").collect())
     assert [r["cluster_id"] for r in bad.collect()] == ["bad"]
+
+
+def test_parts_are_cut_by_what_their_results_take():
+    batch = pa.RecordBatch.from_arrays([pa.array([bytes(1000)] * 500, pa.binary())], ["pixels"])
+    cut = list(parts(iter([batch, batch.slice(0, 0)]), growth=12, most_bytes=120_000))
+    assert sum(p.num_rows for p in cut) == 500 and max(p.num_rows for p in cut) <= 10
