@@ -16,6 +16,7 @@ import os
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -44,8 +45,6 @@ _SCHEMA = pa.schema(
         ("documents", pa.list_(pa.struct([("key", pa.int64()), ("end", pa.int32())]))),
     ]
 )
-_known: dict[str, bytes] = {}  # ids of pieces met by this worker, for the tokenizer in _known_by
-_known_by: list[str] = []
 
 
 def _joinable(piece: str) -> bool:
@@ -53,8 +52,9 @@ def _joinable(piece: str) -> bool:
     return piece[0] in " \n" and not piece[-1].isspace()
 
 
+@lru_cache(maxsize=1)
 def _encoder(definition: str):
-    """A function from the distinct pieces of texts to the bytes of their ids."""
+    """A function from the distinct pieces of texts to the bytes of their ids; a worker keeps it, with the pieces it has met."""
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core
@@ -62,32 +62,38 @@ def _encoder(definition: str):
     tokenizer.encode_special_tokens = True
     if tokenizer.get_vocab_size() > 1 << 16:
         raise ValueError("token ids must fit into 16 bits")
-    if _known_by != [definition]:
-        _known.clear()
-        _known_by[:] = [definition]
-
-    def encode_joined(pieces: list[str]) -> None:
-        """One call for many pieces; where each token begins tells which piece it belongs to."""
-        found = tokenizer.encode("".join(pieces), add_special_tokens=False)
-        ids = np.array(found.ids, np.uint16)
-        starts = np.fromiter((start for start, _ in found.offsets), np.int64, len(ids))
-        ends = np.searchsorted(starts, np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))) * ids.itemsize
-        data, ends = ids.tobytes(), ends.tolist()
-        for piece, first, end in zip(pieces, [0, *ends], ends):
-            _known[piece] = data[first:end]
+    n_bytes = np.zeros(1 << 16, np.int64)  # that each token stands for: byte-level vocabularies write a byte as one character
+    for token, number in tokenizer.get_vocab().items():
+        n_bytes[number] = len(token)
+    known: dict[str, bytes] = {}
+
+    def ids_of(text: str) -> np.ndarray:
+        return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint16)
+
+    def encode_joined(pieces: list[str]) -> list[bytes]:
+        """One call for many pieces; the lengths of the tokens tell which piece each belongs to."""
+        ids = ids_of("".join(pieces))
+        token_ends = np.cumsum(n_bytes[ids])
+        piece_ends = np.cumsum(np.fromiter(map(len, map(str.encode, pieces)), np.int64, len(pieces)))
+        if tokenizer.normalizer or n_bytes[ids].sum() != piece_ends[-1]:  # the tokens don't spell out the text as it is
+            return [ids_of(piece).tobytes() for piece in pieces]
+        data, ends = ids.tobytes(), ((np.searchsorted(token_ends, piece_ends) + 1) * ids.itemsize).tolist()
+        return [data[first:end] for first, end in zip([0, *ends], ends)]
 
     def encode(pieces: list[str]) -> list[bytes]:
-        new = [p for p in pieces if p not in _known]
-        if len(_known) + len(new) > KNOWN_PIECES:
-            _known.clear()
-            new = pieces
-        joined = [p for p in new if _joinable(p)]
-        for at in range(0, len(joined), PIECES_AT_ONCE):
-            encode_joined(joined[at : at + PIECES_AT_ONCE])
-        for piece in new:
-            if not _joinable(piece):
-                _known[piece] = np.array(tokenizer.encode(piece, add_special_tokens=False).ids, np.uint16).tobytes()
-        return [_known[p] for p in pieces]
+        found = list(map(known.get, pieces))
+        new = [at for at, ids in enumerate(found) if ids is None]
+        if len(known) + len(new) > KNOWN_PIECES:
+            known.clear()
+        joined = [at for at in new if _joinable(pieces[at])]
+        for first in range(0, len(joined), PIECES_AT_ONCE):
+            part = joined[first : first + PIECES_AT_ONCE]
+            for at, ids in zip(part, encode_joined([pieces[at] for at in part])):
+                known[pieces[at]] = found[at] = ids
+        for at in new:
+            if found[at] is None:
+                known[pieces[at]] = found[at] = ids_of(pieces[at]).tobytes()
+        return found
 
     return encode
 

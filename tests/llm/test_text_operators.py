@@ -73,6 +73,21 @@ def test_token_files_hold_every_document_in_order(docs, empty, texts, tmp_path):
     assert token_files.read_documents(token_files.write_token_files(empty, path, str(tmp_path / "none"))).count() == 0
 
 
+def test_token_encoders_are_built_once_and_keep_to_their_tokenizer():
+    from tokenizers import Tokenizer, normalizers
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = [" Straße", "\nÉtude", " 漢字🙂", "Plain", " a,b", "  ", " <|endoftext|>"]
+    for normalizer in (None, normalizers.Lowercase()):
+        if normalizer:
+            tokenizer.normalizer = normalizer
+        tokenizer.encode_special_tokens = True
+        encode = token_files._encoder(tokenizer.to_str())
+        assert encode is token_files._encoder(tokenizer.to_str())
+        expected = [np.array(tokenizer.encode(p, add_special_tokens=False).ids, np.uint16).tobytes() for p in pieces]
+        assert encode(pieces[:3]) + encode(pieces)[3:] == expected == encode(pieces)
+
+
 def test_token_files_take_null_and_repeated_keys(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = spark.createDataFrame([(None, "a b"), (3, "x"), (3, "x y"), (None, None), (1, " ")], "doc_id long, text string")
